@@ -63,5 +63,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return the
     reloaded frame, so later stages neither recompute nor carry its plan."""
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so writing the checkpoint does not compute the rows again.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
