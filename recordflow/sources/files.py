@@ -11,6 +11,10 @@ from pyspark.sql import types as T
 from recordflow.session import checkpoint_root
 
 
+# JSON writing: null fields kept, timestamps as ISO-8601 UTC text with zone.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,6 +34,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def remove_own_paths(spark: SparkSession, paths) -> None:
+    """Remove files or folders this process created in the same run."""
+    for path in paths:
+        remove_own_folder(spark, path)
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the files directly under ``path``."""
     fs, p = _fs(spark, path)
@@ -77,7 +87,7 @@ def serialize_records(df: DataFrame, out: str = "json") -> DataFrame:
     return df.select(
         F.to_json(
             F.struct(*[F.col(c) for c in df.columns]),
-            {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+            JSON_OPTIONS,
         ).alias(out)
     )
 
@@ -109,7 +119,7 @@ def write_json_arrays(df: DataFrame, path: str, file_key: str) -> None:
         F.col(file_key).alias("_k"),
         F.to_json(
             F.struct(*[F.col(c) for c in cols]),
-            {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "pretty": "true"},
+            {**JSON_OPTIONS, "pretty": "true"},
         ).alias("_j"),
     )
     arrays = objects.groupBy("_k").agg(
