@@ -236,7 +236,7 @@ j AS (SELECT t.run_id, t.url, t.target_id, r.response_id, r.requested_at, r.stat
 g AS (
   SELECT run_id, url, count(DISTINCT target_id) AS n_targets, count(response_id) AS n_attempts,
          bool_or(coalesce(status = 200, false)) AS done,
-         arg_max(status, struct_pack(requested_at, response_id)) FILTER (WHERE response_id IS NOT NULL) AS last_status
+         (arg_max(struct_pack(status), struct_pack(requested_at, response_id)) FILTER (WHERE response_id IS NOT NULL)).status AS last_status
   FROM j GROUP BY run_id, url)
 SELECT run_id, url, n_targets, n_attempts, last_status FROM g WHERE NOT done
 """

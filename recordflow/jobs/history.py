@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.fingerprint import content_struct, record_fingerprint
 from recordflow.functions.text import upper_full
 from recordflow.jobs.cleaning import current_users, raw_records
-from recordflow.jobs.sqlparts import LATEST_USERS, UPPER_NAME
+from recordflow.jobs.sqlparts import FINGERPRINT, LATEST_USERS, UPPER_NAME
 from recordflow.operators.clean import drop_null_keys
 from recordflow.operators.ordering import first_by_key
 from recordflow.operators.ranking import with_position
@@ -20,29 +20,7 @@ from recordflow.sources.catalog import publish_table
 from recordflow.sources.files import read_parquet, write_parquet
 from recordflow.sources.tables import read_named
 
-_FP_SQL = (
-    "sha256(concat_ws(chr(31), "
-    + ", ".join(
-        f"coalesce({p}, '\\N')"
-        for p in [
-            "name",
-            "username",
-            "email",
-            "phone",
-            "website",
-            "company.name",
-            "company.catchPhrase",
-            "company.bs",
-            "address.street",
-            "address.suite",
-            "address.city",
-            "address.zipcode",
-            "address.geo.lat",
-            "address.geo.lng",
-        ]
-    )
-    + "))"
-)
+_FP_SQL = FINGERPRINT
 
 
 def fingerprints(raw: DataFrame) -> DataFrame:
@@ -223,9 +201,9 @@ def change_events(published: DataFrame, raw: DataFrame) -> DataFrame:
     """
     pub = published.select("id", F.col("loaded_at").alias("t"), F.lit(0).alias("src"), content_struct().alias("content"))
     per_time = first_by_key(
-        drop_null_keys(raw, ["id"]),
+        drop_null_keys(raw, ["id"]).withColumn("_fp", record_fingerprint()),
         ["id", "fetched_at"],
-        [("run_id", True, True), ("response_id", True, True), ("email", False, True)],
+        [("run_id", True, True), ("response_id", True, True), ("email", False, True), ("_fp", False, True)],
     )
     landed = per_time.select(
         "id", F.col("fetched_at").alias("t"), F.lit(1).alias("src"), content_struct(upper_full("name")).alias("content")
@@ -273,7 +251,7 @@ ev AS (
   SELECT id, t, 1, name, username, email, phone, website, company, address FROM (
     SELECT id, fetched_at AS t, {UPPER_NAME} AS name, username, email, phone, website, company, address
     FROM user_records WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id, fetched_at ORDER BY run_id DESC, response_id DESC, email NULLS LAST) = 1))
+    QUALIFY row_number() OVER (PARTITION BY id, fetched_at ORDER BY run_id DESC, response_id DESC, email NULLS LAST, {FINGERPRINT}) = 1))
 """
 
 USERS_HISTORY_SQL = f"""
@@ -314,7 +292,11 @@ def run_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Inserted, updated or unchanged for each (run, id) against the state
     before that run; the published table is the state before run 1."""
     raw = drop_null_keys(raw_records(spark, root), ["id"])
-    winners = first_by_key(raw, ["run_id", "id"], [("fetched_at", True, True), ("response_id", True, True), ("email", False, True)])
+    winners = first_by_key(
+        raw.withColumn("_fp", record_fingerprint()),
+        ["run_id", "id"],
+        [("fetched_at", True, True), ("response_id", True, True), ("email", False, True), ("_fp", False, True)],
+    )
     landed = winners.select("run_id", "id", content_struct(upper_full("name")).alias("content"))
     pub = read_named(spark, root, "published_users").select(
         F.lit(None).cast("bigint").alias("run_id"), "id", content_struct().alias("content")
@@ -335,7 +317,7 @@ RUN_CHANGE_LOG_SQL = f"""
 WITH w AS (
   SELECT run_id, id, struct_pack(name := {UPPER_NAME}, username, email, phone, website, company, address) AS content
   FROM user_records WHERE id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY run_id, id ORDER BY fetched_at DESC, response_id DESC, email NULLS LAST) = 1),
+  QUALIFY row_number() OVER (PARTITION BY run_id, id ORDER BY fetched_at DESC, response_id DESC, email NULLS LAST, {FINGERPRINT}) = 1),
 a AS (
   SELECT NULL::BIGINT AS run_id, id, struct_pack(name, username, email, phone, website, company, address) AS content
   FROM published_users

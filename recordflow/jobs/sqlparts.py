@@ -1,16 +1,43 @@
 """Shared fragments of the DuckDB reference queries."""
 
-# Upper case with the full mapping of sharp s, which DuckDB maps to a capital
-# sharp s instead of "SS".
-UPPER_NAME = "replace(upper(name), 'ẞ', 'SS')"
+# Upper case with the full mapping of the sharp s ("ß" to "SS"), which DuckDB's
+# upper maps to a single capital sharp s.
+UPPER_NAME = "upper(replace(name, 'ß', 'SS'))"
 
-# Latest version per non-null id of the raw layer.
-LATEST_USERS = """
+# Content fingerprint of a raw row: SHA-256 of the fourteen content leaves
+# joined by the unit separator, null leaves written as \N.
+FINGERPRINT = (
+    "sha256(concat_ws(chr(31), "
+    + ", ".join(
+        f"coalesce({p}, '\\N')"
+        for p in [
+            "name",
+            "username",
+            "email",
+            "phone",
+            "website",
+            "company.name",
+            "company.catchPhrase",
+            "company.bs",
+            "address.street",
+            "address.suite",
+            "address.city",
+            "address.zipcode",
+            "address.geo.lat",
+            "address.geo.lng",
+        ]
+    )
+    + "))"
+)
+
+# Latest version per non-null id of the raw layer; rows still tied are
+# ordered by their content fingerprint so the choice never depends on order.
+LATEST_USERS = f"""
 latest AS (
   SELECT * FROM user_records WHERE id IS NOT NULL
   QUALIFY row_number() OVER (
     PARTITION BY id
-    ORDER BY fetched_at DESC, run_id DESC, response_id DESC, email ASC NULLS LAST) = 1
+    ORDER BY fetched_at DESC, run_id DESC, response_id DESC, email ASC NULLS LAST, {FINGERPRINT}) = 1
 )"""
 
 # Trim and validity of e-mails, as SQL expressions over a column ``e``.
