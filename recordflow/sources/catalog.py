@@ -50,6 +50,11 @@ def publish_table(df: DataFrame, name: str, base: str) -> str:
 
 
 def read_table(spark: SparkSession, name: str, columns=None) -> DataFrame:
-    """Read a catalog table by its qualified name, optionally projecting."""
+    """Read a catalog table by its qualified name, optionally projecting.
+
+    The session's cached file listing is refreshed first, since a load from
+    another session or application may have replaced the files.
+    """
+    spark.catalog.refreshTable(name)
     df = spark.table(name)
     return df.select(*columns) if columns else df
