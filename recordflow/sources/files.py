@@ -128,6 +128,26 @@ def write_json_arrays(df: DataFrame, path: str, file_key: str) -> None:
     arrays.select("value").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 
+def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema a JSON reader infers for a folder of whole-file documents
+    (an array or one object per file), computed in parallel.
+
+    Spark infers multi-line JSON by opening the files one by one; here the
+    files are read as whole texts across many tasks, their elements are
+    staged as JSON lines and the line reader infers the schema over all of
+    them, with the same type rules.
+    """
+    docs = spark.read.text(path, wholetext=True)
+    body = F.trim(F.col("value"))
+    wrapped = F.when(body.startswith("{"), F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
+    elements = docs.select(F.explode(F.from_json(wrapped, T.ArrayType(T.StringType()))).alias("value"))
+    stage = staging_folder(spark)
+    elements.write.mode("overwrite").text(stage)
+    schema = spark.read.json(stage).schema
+    remove_own_folder(spark, stage)
+    return schema
+
+
 def read_json(
     spark: SparkSession,
     path: str,
@@ -137,7 +157,10 @@ def read_json(
 ) -> DataFrame:
     """Read a JSON folder. ``multiline=True`` reads one document per file
     (an array gives one row per element); otherwise one object per line.
-    ``failfast`` turns malformed text into an error instead of a null row."""
+    Without ``schema`` one is inferred from all the data. ``failfast`` turns
+    malformed text into an error instead of a null row."""
+    if schema is None and multiline:
+        schema = infer_json_schema(spark, path)
     reader = spark.read.option("multiLine", "true" if multiline else "false")
     if failfast:
         reader = reader.option("mode", "FAILFAST")
