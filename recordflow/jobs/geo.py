@@ -16,3 +16,11 @@ def geo_segments(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     return assigned.groupBy("segment").agg(
         F.avg("x").alias("lat"), F.avg("y").alias("lng"), F.count(F.lit(1)).alias("n_users")
     )
+
+
+def nearest_customers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The three nearest other customers of every customer with coordinates,
+    by great-circle distance (ties to the smaller id)."""
+    from recordflow.operators.neighbours import nearest_neighbours
+
+    return nearest_neighbours(geo_points(latest_users(spark, root)), k)

@@ -66,3 +66,45 @@ def test_resolved_pairs_are_unordered_and_flag_conflicts(spark):
     )
     got = {(r.id_a, r.id_b): (r.same, r.n_labels, r.conflicting) for r in matching.resolve_pairs(df).collect()}
     assert got == {(3, 5): (0, 2, True), (7, 8): (1, 2, False)}
+
+
+def _brute_knn(pts, k=3):
+    out = {}
+    for a, la, lo in pts:
+        ds = []
+        for b, lb, lob in pts:
+            if b == a:
+                continue
+            p1, p2 = math.radians(la), math.radians(lb)
+            h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lob - lo) / 2) ** 2
+            ds.append((2 * 6371.0088 * math.asin(math.sqrt(min(1.0, h))), b))
+        for rank, (d, b) in enumerate(sorted(ds)[:k], 1):
+            out[(a, rank)] = (b, d)
+    return out
+
+
+def test_nearest_neighbours_match_bruteforce(spark):
+    import random
+
+    from recordflow.operators.neighbours import nearest_neighbours
+
+    rnd = random.Random(9)
+    pts = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(300)]
+    pts += [(1000 + i, 10.0, 20.0) for i in range(6)]  # one hot coordinate
+    pts += [(2000, 89.9, 0.0), (2001, 89.9, 179.0), (2002, -89.95, -179.9), (2003, 0.0, 180.0), (2004, 0.0, -180.0)]
+    pts += [(3000, 45.0, 45.0), (3001, 45.0, 45.0)]  # a pair sharing coordinates
+    df = spark.createDataFrame(pts, "id bigint, lat double, lng double")
+    got = {(r.id, r.rank): (r.neighbor_id, r.distance_km) for r in nearest_neighbours(df, 3).collect()}
+    want = _brute_knn(pts)
+    assert set(got) == set(want)
+    for key, (nid, d) in want.items():
+        assert got[key][0] == nid, key
+        assert abs(got[key][1] - d) < 1e-6
+
+
+def test_nearest_neighbours_few_points(spark):
+    from recordflow.operators.neighbours import nearest_neighbours
+
+    df = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 1.0)], "id bigint, lat double, lng double")
+    got = sorted((r.id, r.rank, r.neighbor_id) for r in nearest_neighbours(df, 3).collect())
+    assert got == [(1, 1, 2), (2, 1, 1)]
