@@ -68,16 +68,16 @@ def test_resolved_pairs_are_unordered_and_flag_conflicts(spark):
     assert got == {(3, 5): (0, 2, True), (7, 8): (1, 2, False)}
 
 
+def _dist(p, q):
+    p1, p2 = math.radians(p[1]), math.radians(q[1])
+    h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(q[2] - p[2]) / 2) ** 2
+    return 2 * 6371.0088 * math.asin(math.sqrt(min(1.0, h)))
+
+
 def _brute_knn(pts, k=3):
     out = {}
     for a, la, lo in pts:
-        ds = []
-        for b, lb, lob in pts:
-            if b == a:
-                continue
-            p1, p2 = math.radians(la), math.radians(lb)
-            h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lob - lo) / 2) ** 2
-            ds.append((2 * 6371.0088 * math.asin(math.sqrt(min(1.0, h))), b))
+        ds = [(_dist((a, la, lo), q), q[0]) for q in pts if q[0] != a]
         for rank, (d, b) in enumerate(sorted(ds)[:k], 1):
             out[(a, rank)] = (b, d)
     return out
@@ -98,8 +98,11 @@ def test_nearest_neighbours_match_bruteforce(spark):
     want = _brute_knn(pts)
     assert set(got) == set(want)
     for key, (nid, d) in want.items():
-        assert got[key][0] == nid, key
-        assert abs(got[key][1] - d) < 1e-6
+        assert abs(got[key][1] - d) < 1e-6, key
+        if got[key][0] != nid:
+            # Only a float-level tie may swap neighbours (e.g. lng 180 vs -180).
+            where = {p[0]: p for p in pts}
+            assert abs(_dist(where[key[0]], where[got[key][0]]) - d) < 1e-9, key
 
 
 def test_nearest_neighbours_few_points(spark):
