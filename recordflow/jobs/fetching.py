@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from recordflow.functions.web import hour_start, page_url, url_host
 from recordflow.operators.responses import check_status, classify_bodies, element_rows, typed_users
-from recordflow.session import cut_lineage, work_folder
+from recordflow.session import cut_lineage, spread, work_folder
 from recordflow.sources.files import staging_folder
 from recordflow.sources.tables import read_named
 
@@ -36,23 +36,27 @@ WHERE status >= 200 AND status < 300 AND error IS NULL
 
 def checked_responses(spark: SparkSession, root: str) -> DataFrame:
     """Responses with a body, classified as good or with a reason."""
-    return classify_bodies(responses(spark, root).filter(F.col("body").isNotNull()))
+    return classify_bodies(spread(responses(spark, root).filter(F.col("body").isNotNull())))
 
 
-def parse_bodies(checked: DataFrame, on_bad: str = "fail") -> tuple[DataFrame, int]:
+def parse_bodies(checked: DataFrame, on_bad: str = "fail") -> tuple[DataFrame, DataFrame]:
     """Typed user rows of the good bodies of status-200 responses, and the
-    number of bodies that could not be read.
+    responses whose bodies could not be read (with the reason; count it to
+    report how many were skipped).
 
-    ``on_bad="fail"`` raises if any status-200 body without a transport
-    error is unreadable; ``"skip"`` leaves such bodies out.
+    ``on_bad="fail"`` first checks and raises on the first unreadable
+    status-200 body without a transport error; ``"skip"`` leaves such
+    bodies out without an extra pass.
     """
+    if on_bad not in ("fail", "skip"):
+        raise ValueError(f"unknown on_bad: {on_bad}")
     ok = checked.filter((F.col("status") == 200) & F.col("error").isNull())
-    bad = ok.filter(F.col("reason").isNotNull())
-    n_bad = bad.count()
-    if n_bad and on_bad == "fail":
-        first = bad.select("response_id", "reason").first()
-        raise ValueError(f"response {first['response_id']} has an unreadable body ({first['reason']})")
-    return typed_users(element_rows(ok, ("response_id", "run_id"))), n_bad
+    bad = ok.filter(F.col("reason").isNotNull()).select("response_id", "run_id", "reason")
+    if on_bad == "fail":
+        first = bad.limit(1).collect()
+        if first:
+            raise ValueError(f"response {first[0]['response_id']} has an unreadable body ({first[0]['reason']})")
+    return typed_users(element_rows(ok, ("response_id", "run_id"))), bad
 
 
 def parse_response_bodies(spark: SparkSession, root: str) -> DataFrame:
@@ -165,9 +169,11 @@ def schema_drift_per_run(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(id_type == "STRING", 1)).alias("n_text_ids"),
         F.count(F.when(F.variant_get("v", "$.id", "variant").isNull() | (id_type == "VOID"), 1)).alias("n_null_ids"),
     )
-    ok = checked.filter((F.col("status") == 200) & F.col("error").isNull())
-    bad_bodies = ok.filter(F.col("reason").isin("empty", "not_json")).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_bad_bodies"))
-    out = per_obj.join(bad_bodies, "run_id", "full")
+    # Counted with a conditional aggregate rather than a filter, so the body
+    # checks run after the spread, not inside the scan.
+    unreadable = (F.col("status") == 200) & F.col("error").isNull() & F.col("reason").isin("empty", "not_json")
+    bad_bodies = checked.groupBy("run_id").agg(F.count(F.when(unreadable, 1)).alias("n_bad_bodies"))
+    out = per_obj.join(bad_bodies, "run_id", "left")
     cols = ["n_objects", "n_extra_keys", "n_missing_keys", "n_text_ids", "n_null_ids", "n_bad_bodies"]
     return out.select("run_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 

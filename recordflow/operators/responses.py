@@ -75,8 +75,11 @@ def element_rows(checked: DataFrame, keep=("response_id", "run_id")) -> DataFram
     """One row per element of each good body: ``position`` (0-based),
     ``record`` (compact JSON text of the element) and ``id`` (the element's
     id when it is an integer, quoted or not)."""
-    good = checked.filter(F.col("reason").isNull())
-    rows = good.select(*keep, F.posexplode("elements").alias("position", "record"))
+    # The outer explode of "elements, or null when bad" has no filter that
+    # Catalyst would push below a preceding repartition, so the parsing
+    # stays spread over the repartitioned tasks.
+    kept = F.when(F.col("reason").isNull(), F.col("elements"))
+    rows = checked.select(*keep, F.posexplode_outer(kept).alias("position", "record")).filter(F.col("position").isNotNull())
     raw_id = F.get_json_object("record", "$.id")
     id_col = F.when(raw_id.rlike(r"^-?[0-9]{1,18}$"), raw_id.cast("bigint"))
     return rows.select(*keep, F.col("position").cast("int").alias("position"), id_col.alias("id"), "record")

@@ -71,3 +71,17 @@ def cut_lineage(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def spread(df):
+    """Spread ``df`` over every core when its scan yields fewer partitions
+    than the cluster has, before CPU-heavy per-row work (parsing bodies).
+
+    Large inputs already arrive in many splits and pass through unchanged,
+    so no shuffle is added where the scan is parallel.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

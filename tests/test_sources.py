@@ -64,7 +64,7 @@ def test_parse_bodies_fail_and_skip(spark):
     with pytest.raises(ValueError):
         fetching.parse_bodies(checked, on_bad="fail")
     parsed, skipped = fetching.parse_bodies(checked, on_bad="skip")
-    assert skipped == 1 and parsed.count() == 1
+    assert skipped.count() == 1 and parsed.count() == 1
 
 
 def test_json_layouts_round_trip(spark, small_root):
