@@ -30,11 +30,13 @@ def latest_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_keys(df: DataFrame, key: str, out: str) -> DataFrame:
-    """Keys held by two or more distinct ids, with the ascending ids."""
+    """Keys held by two or more ids, with the ascending ids. ``df`` holds one
+    row per id (a current snapshot), so plain counts are distinct counts and
+    no second shuffle for a distinct aggregate is needed."""
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.countDistinct("id").alias("n_ids"), F.array_sort(F.collect_set("id")).alias("ids"))
+        .agg(F.count(F.lit(1)).alias("n_ids"), F.array_sort(F.collect_list("id")).alias("ids"))
         .filter(F.col("n_ids") >= 2)
         .select(F.col(key).alias(out), "n_ids", "ids")
     )
@@ -72,7 +74,8 @@ GROUP BY 1 HAVING count(DISTINCT id) >= 2
 def users_per_company(spark: SparkSession, root: str) -> DataFrame:
     """Current customers per company name, ignoring case and outer spaces."""
     cur = latest_users(spark, root)
-    return cur.groupBy(fold_key(F.col("company.name")).alias("company")).agg(F.countDistinct("id").alias("n_users"))
+    # One row per id, so a row count is the distinct id count.
+    return cur.groupBy(fold_key(F.col("company.name")).alias("company")).agg(F.count(F.lit(1)).alias("n_users"))
 
 
 USERS_PER_COMPANY_SQL = f"""
@@ -84,9 +87,10 @@ SELECT lower(trim(company.name)) AS company, count(DISTINCT id) AS n_users FROM
 def users_per_city(spark: SparkSession, root: str) -> DataFrame:
     """Current customers per city, and how many have valid coordinates."""
     cur = latest_users(spark, root)
+    # One row per id, so row counts are distinct id counts.
     return cur.groupBy(F.col("address.city").alias("city")).agg(
-        F.countDistinct("id").alias("n_users"),
-        F.countDistinct(F.when(geo_valid(F.col("address.geo")), F.col("id"))).alias("n_geo_valid"),
+        F.count(F.lit(1)).alias("n_users"),
+        F.count(F.when(geo_valid(F.col("address.geo")), 1)).alias("n_geo_valid"),
     )
 
 
@@ -101,7 +105,7 @@ FROM latest GROUP BY 1
 def top_email_domains(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` e-mail domains with the most current customers."""
     cur = latest_users(spark, root).filter(email_valid("email"))
-    counts = cur.groupBy(email_domain("email").alias("domain")).agg(F.countDistinct("id").alias("n_users"))
+    counts = cur.groupBy(email_domain("email").alias("domain")).agg(F.count(F.lit(1)).alias("n_users"))
     top = counts.orderBy(F.desc("n_users"), F.asc("domain")).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("n_users"), F.asc("domain"))).cast("int").alias("rank"),
@@ -133,7 +137,7 @@ def geo_grid_counts(spark: SparkSession, root: str) -> DataFrame:
     pts = geo_points(latest_users(spark, root))
     return pts.groupBy(
         F.floor("lat").cast("int").alias("cell_lat"), F.floor("lng").cast("int").alias("cell_lng")
-    ).agg(F.countDistinct("id").alias("n_users"))
+    ).agg(F.count(F.lit(1)).alias("n_users"))
 
 
 GEO_GRID_COUNTS_SQL = f"""
