@@ -363,3 +363,34 @@ SELECT run_id, status, coalesce(n_targets, 0) AS n_targets, coalesce(n_pages_ok,
        CASE WHEN n_targets > 0 THEN n_pages_ok / n_targets END AS success_rate
 FROM runs LEFT JOIN pr USING (run_id)
 """
+
+
+def _text(path: str) -> str:
+    return f"json_extract_string(elem, '$.{path}')"
+
+
+PARSED_USERS_SQL = f"""
+WITH r AS (
+  SELECT response_id, trim(body) AS b FROM api_responses
+  WHERE body IS NOT NULL AND status = 200 AND error IS NULL),
+g AS (
+  SELECT *, CASE WHEN starts_with(b, '{{') THEN '[' || b || ']' ELSE b END AS w FROM r
+  WHERE json_valid(b) AND (ends_with(b, ']') OR ends_with(b, '}}'))),
+e AS (
+  SELECT response_id, unnest(json_transform(w, '["JSON"]')) AS elem,
+         generate_subscripts(json_transform(w, '["JSON"]'), 1) - 1 AS position
+  FROM g WHERE json_type(w) = 'ARRAY'),
+objects AS (SELECT response_id FROM e GROUP BY response_id HAVING bool_and(json_type(elem) = 'OBJECT'))
+SELECT response_id, CAST(position AS INTEGER) AS position,
+       CASE WHEN regexp_full_match({_text('id')}, '-?[0-9]{{1,18}}') THEN CAST({_text('id')} AS BIGINT) END AS id,
+       {_text('name')} AS name, {_text('username')} AS username, {_text('email')} AS email,
+       {_text('phone')} AS phone, {_text('website')} AS website,
+       CASE WHEN json_type(elem, '$.company') = 'OBJECT' THEN
+         struct_pack(name := {_text('company.name')}, catchPhrase := {_text('company.catchPhrase')}, bs := {_text('company.bs')}) END AS company,
+       CASE WHEN json_type(elem, '$.address') = 'OBJECT' THEN
+         struct_pack(street := {_text('address.street')}, suite := {_text('address.suite')}, city := {_text('address.city')},
+                     zipcode := {_text('address.zipcode')},
+                     geo := CASE WHEN json_type(elem, '$.address.geo') = 'OBJECT' THEN
+                              struct_pack(lat := {_text('address.geo.lat')}, lng := {_text('address.geo.lng')}) END) END AS address
+FROM e JOIN objects USING (response_id)
+"""

@@ -129,3 +129,14 @@ SELECT run_id, model, count(*) AS n_calls, CAST(sum(n_records) AS BIGINT) AS n_r
        CAST(sum(prompt_chars) AS BIGINT) AS prompt_chars, CAST(sum(latency_ms) AS BIGINT) AS latency_ms
 FROM model_replies GROUP BY run_id, model
 """
+
+
+PII_REPLIES_SQL = """
+WITH m AS (
+  SELECT reply_id, run_id,
+         regexp_extract_all(reply, '[\\p{L}\\p{Nd}._%+\\-]+@[\\p{L}\\p{Nd}\\-]+(?:\\.[\\p{L}\\p{Nd}\\-]+)+') AS emails,
+         CAST(len(list_filter(regexp_extract_all(reply, '[0-9 ().+\\-]+'),
+                              lambda r: length(regexp_replace(r, '[^0-9]', '', 'g')) >= 10)) AS INTEGER) AS n_phones
+  FROM model_replies WHERE reply IS NOT NULL)
+SELECT * FROM m WHERE len(emails) > 0 OR n_phones > 0
+"""

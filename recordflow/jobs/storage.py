@@ -186,3 +186,15 @@ RECENT_RUNS_SQL = """
 SELECT id, name, username, email, phone, website, company, address, run_id, response_id, fetched_at FROM user_records
 WHERE run_id IN (SELECT run_id FROM runs WHERE landed ORDER BY run_id DESC LIMIT 8)
 """
+
+
+RAW_ARRAY_ROWS_SQL = """
+SELECT CASE WHEN address IS NOT NULL THEN
+         struct_pack(city := address.city,
+                     geo := CASE WHEN address.geo IS NOT NULL THEN struct_pack(lat := address.geo.lat, lng := address.geo.lng) END,
+                     street := address.street, suite := address.suite, zipcode := address.zipcode) END AS address,
+       CASE WHEN company IS NOT NULL THEN struct_pack(bs := company.bs, catchPhrase := company.catchPhrase, name := company.name) END AS company,
+       email, strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') AS fetched_at, id, name, phone, response_id, run_id,
+       username, website
+FROM user_records
+"""
