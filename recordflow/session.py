@@ -40,11 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session without the setting gets a fresh folder of its own,
     which is then registered as the session's checkpoint folder.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not current:
+            # Given as a session option only: DataFrame checkpoints read the context.
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if current:
         return current.rstrip("/")
     if not _is_local(spark):
