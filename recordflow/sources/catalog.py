@@ -36,15 +36,22 @@ def publish_table(df: DataFrame, name: str, base: str) -> str:
     table ``name`` at it.
 
     Rows are fully written before the table changes, so a failure while
-    computing them leaves the previous snapshot readable; the table is then
-    re-created over the new folder (the old folder is left untouched).
+    computing them leaves the previous snapshot readable. When the table
+    exists with the same schema, one catalog update moves it to the new
+    folder, so readers see the old rows or the new ones; otherwise the table
+    is created (or re-created for a new schema) over the new folder. The old
+    folder is left untouched.
     """
     spark = df.sparkSession
     ensure_database(spark, name)
     snapshot = f"{base.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(snapshot)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{snapshot}'")
+    fresh = spark.read.parquet(snapshot).schema
+    if spark.catalog.tableExists(name) and spark.table(name).schema == fresh:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{snapshot}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{snapshot}'")
     spark.catalog.refreshTable(name)
     return name
 

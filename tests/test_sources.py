@@ -141,3 +141,14 @@ def test_infer_schema_types(spark):
     assert got["c"] == ("struct", 1)
     assert got["c.d"] == ("string", 0)
     assert got["t"] == ("array<string>", 1)
+
+
+def test_publish_table_swaps_snapshots(spark):
+    from recordflow.sources.catalog import publish_table
+
+    base = scratch()
+    publish_table(spark.range(3), "recordflow_test_db.pub", base)
+    publish_table(spark.range(5, 7), "recordflow_test_db.pub", base)
+    assert sorted(r.id for r in read_table(spark, "recordflow_test_db.pub").collect()) == [5, 6]
+    publish_table(spark.range(2).withColumn("x", F.lit("a")), "recordflow_test_db.pub", base)
+    assert read_table(spark, "recordflow_test_db.pub").columns == ["id", "x"]
