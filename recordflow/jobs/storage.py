@@ -150,8 +150,8 @@ FROM user_records
 
 def compact_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw layer as many small files (one per response), compact
-    each run's files into files of about 128 MB or fewer, swap the table to
-    the compacted folder, then remove the small files."""
+    each run's files into files of about 128 MB or fewer, point each run of
+    the table at its compacted files, then remove the small files."""
     base = work_folder(spark, "compact")
     small, big = f"{base}/small", f"{base}/compacted"
     raw = raw_records(spark, root)
@@ -161,10 +161,13 @@ def compact_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{small}'")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     compact_into(spark, small, big)
-    # Swap: the table points at the small files or the compacted ones, never both.
-    spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{big}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    # Swap run by run: each partition points at its small files or at its
+    # compacted ones, never both, and the table stays readable throughout.
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        spec = row[0]
+        key, value = spec.split("=", 1)
+        spark.sql(f"ALTER TABLE {name} PARTITION ({key} = {value}) SET LOCATION '{big}/{spec}'")
+    spark.catalog.refreshTable(name)
     remove_own_paths(spark, [small])
     return spark.table(name).select(*RAW_COLUMNS)
 
