@@ -66,16 +66,23 @@ VERSION_SCHEMA = T.StructType(
 )
 
 
-def stream_record_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct (id, fingerprint) of the streamed raw rows with its
-    earliest fetch time; a key is updated only when its time improves."""
-    out = work_folder(spark, "stream_versions")
-    raw = stream_table(spark, root, "user_records").filter(F.col("id").isNotNull())
-    versions = raw.groupBy("id", record_fingerprint().alias("fingerprint")).agg(F.min("fetched_at").alias("first_fetched_at"))
+def record_versions(raw: DataFrame, out: str) -> DataFrame:
+    """Run the version stream over ``raw`` into ``out`` (resuming from its
+    checkpoint) and return each (id, fingerprint) with its earliest fetch
+    time; a key is updated only when its time improves."""
+    spark = raw.sparkSession
+    keyed = raw.filter(F.col("id").isNotNull())
+    versions = keyed.groupBy("id", record_fingerprint().alias("fingerprint")).agg(F.min("fetched_at").alias("first_fetched_at"))
     run_available(versions, out, f"{out}/_checkpoint", "update")
     return read_latest(spark, f"{out}/rows", ["id", "fingerprint"], VERSION_SCHEMA)
 
 
+def stream_record_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct (id, fingerprint) of the streamed raw rows with its
+    earliest fetch time."""
+    return record_versions(stream_table(spark, root, "user_records"), work_folder(spark, "stream_versions"))
+
+
 def stream_drop_repeated_rows(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct streamed raw row once (all eleven columns compared)."""
     out = work_folder(spark, "stream_distinct")

@@ -55,3 +55,41 @@ def test_ingest_stream_equals_batch_and_restart(spark, small_root):
     want = element_rows(checked_responses(spark, small_root))
     assert spark_rows(got) == spark_rows(want.select(*ELEMENT_SCHEMA.fieldNames()))
     assert got.groupBy("response_id", "position").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_versions_keep_earliest_time_when_older_rows_arrive_late(spark, small_root):
+    from recordflow.streaming.jobs import record_versions
+
+    df = spark.read.parquet(os.path.join(small_root, "user_records.parquet")).select(*RAW_COLUMNS)
+    watch = tempfile.mkdtemp(prefix="recordflow-watch-")
+    out = tempfile.mkdtemp(prefix="recordflow-ver-")
+    newer = df.filter(F.col("run_id") > 10)
+    older = df.filter(F.col("run_id") <= 10)
+    staged = tempfile.mkdtemp(prefix="recordflow-stage-")
+    newer.coalesce(1).write.mode("overwrite").parquet(os.path.join(staged, "a"))
+    older.coalesce(1).write.mode("overwrite").parquet(os.path.join(staged, "b"))
+
+    def move(part, name):
+        src = os.path.join(staged, part)
+        f = [x for x in os.listdir(src) if x.endswith(".parquet")][0]
+        shutil.copy(os.path.join(src, f), os.path.join(watch, name))
+
+    def stream():
+        return spark.readStream.schema(df.schema).option("pathGlobFilter", "raw*.parquet").parquet(watch)
+
+    move("a", "raw-1.parquet")
+    record_versions(stream(), out)
+    move("b", "raw-2.parquet")
+    got = record_versions(stream(), out)
+    want = (
+        df.filter(F.col("id").isNotNull())
+        .groupBy("id", record_fingerprint_col())
+        .agg(F.min("fetched_at").alias("first_fetched_at"))
+    )
+    assert spark_rows(got) == spark_rows(want)
+
+
+def record_fingerprint_col():
+    from recordflow.functions.fingerprint import record_fingerprint
+
+    return record_fingerprint().alias("fingerprint")
