@@ -23,6 +23,8 @@ from recordflow.functions.text import fold_key
 from recordflow.jobs.cleaning import raw_records
 from recordflow.jobs.sqlparts import LATEST_USERS, email_norm, email_valid as email_valid_sql, geo_valid as geo_valid_sql
 from recordflow.operators.versions import latest_by_id
+from recordflow.session import work_folder
+from recordflow.sources.files import read_parquet, write_parquet
 
 
 def latest_users(spark: SparkSession, root: str) -> DataFrame:
@@ -278,10 +280,23 @@ NULL_RATES_SQL = "WITH u AS (SELECT * FROM user_records)\n" + "\nUNION ALL\n".jo
 )
 
 
+def split_by_rules(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good rows unchanged, quarantined rows with the rules each breaks)."""
+    judged = raw.withColumn("reasons", broken_rules())
+    good = judged.filter(F.size("reasons") == 0).drop("reasons")
+    bad = judged.filter(F.size("reasons") > 0)
+    return good, bad
+
+
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows breaking any record rule, with the rules each breaks."""
-    raw = raw_records(spark, root).withColumn("reasons", broken_rules())
-    return raw.filter(F.size("reasons") > 0).select("run_id", "response_id", "id", "reasons")
+    """Split the raw layer by the record rules: quarantined rows (whole, with
+    their reasons) are written to their own table, good rows to the folder
+    that cleaning reads; returns the quarantined rows read back."""
+    good, bad = split_by_rules(raw_records(spark, root))
+    out = work_folder(spark, "quarantine")
+    write_parquet(bad, f"{out}/quarantined")
+    write_parquet(good, f"{out}/good")
+    return read_parquet(spark, f"{out}/quarantined").select("run_id", "response_id", "id", "reasons")
 
 
 _RULE_SQL = {
