@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB reference queries."""
+"""Shared fragments of the DuckDB queries that state the jobs' results."""
 
 # Upper case with the full mapping of the sharp s ("ß" to "SS"), which DuckDB's
 # upper maps to a single capital sharp s.
