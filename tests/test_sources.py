@@ -152,3 +152,24 @@ def test_publish_table_swaps_snapshots(spark):
     assert sorted(r.id for r in read_table(spark, "recordflow_test_db.pub").collect()) == [5, 6]
     publish_table(spark.range(2).withColumn("x", F.lit("a")), "recordflow_test_db.pub", base)
     assert read_table(spark, "recordflow_test_db.pub").columns == ["id", "x"]
+
+
+def test_failed_json_write_keeps_previous_snapshot(spark):
+    folder = os.path.join(scratch(), "raw")
+    first = spark.range(3).select(F.col("id"), F.lit("a").alias("v"))
+    write_json_lines(first, folder)
+    failing = spark.range(3).select(F.col("id"), F.when(F.col("id") == 2, F.raise_error(F.lit("made-up failure"))).otherwise("b").alias("v"))
+    with pytest.raises(Exception):
+        write_json_lines(failing, folder)
+    back = read_json(spark, folder, schema=first.schema)
+    assert sorted((r.id, r.v) for r in back.collect()) == [(0, "a"), (1, "a"), (2, "a")]
+
+
+def test_time_buckets_ignore_session_zone(spark, small_root):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = {(r.host, r.hour.isoformat() if r.hour else None, r.n) for r in fetching.error_rates_hourly(spark, small_root).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    utc = {(r.host, r.hour.isoformat() if r.hour else None, r.n) for r in fetching.error_rates_hourly(spark, small_root).collect()}
+    assert shifted == utc
