@@ -10,7 +10,7 @@ from recordflow.functions.fingerprint import record_fingerprint
 from recordflow.functions.web import url_host
 from recordflow.operators.responses import classify_bodies, element_rows
 from recordflow.schemas import RAW_COLUMNS
-from recordflow.session import work_folder
+from recordflow.session import cut_lineage, spread, work_folder
 from recordflow.streaming.sinks import read_appended, read_latest, run_available
 
 
@@ -38,15 +38,17 @@ ELEMENT_SCHEMA = T.StructType(
 def ingest_stream(responses: DataFrame, out: str) -> None:
     """Check each arriving response and append its records to ``out/raw``;
     bad responses go to ``out/quarantine`` with their reason."""
-    checked = classify_bodies(responses.filter(F.col("body").isNotNull()))
 
     def split(batch: DataFrame) -> dict[str, DataFrame]:
+        # Each micro-batch is checked as a static frame, spread over every
+        # core first when it arrives in fewer splits than there are cores.
+        checked = cut_lineage(classify_bodies(spread(batch)))
         return {
-            "raw": element_rows(batch),
-            "quarantine": batch.filter(F.col("reason").isNotNull()).select("response_id", "run_id", "status", "error", "reason"),
+            "raw": element_rows(checked),
+            "quarantine": checked.filter(F.col("reason").isNotNull()).select("response_id", "run_id", "status", "error", "reason"),
         }
 
-    run_available(checked, out, f"{out}/_checkpoint", "append", split)
+    run_available(responses.filter(F.col("body").isNotNull()), out, f"{out}/_checkpoint", "append", split)
 
 
 def stream_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
