@@ -139,13 +139,14 @@ def learn_duplicate_matcher(spark: SparkSession, root: str) -> DataFrame:
     """Train on reviews before the cut-off, keep the model, and score every
     later review's pair; the labels of scored rows are never read."""
     from recordflow.operators.pair_features import pair_features
-    from recordflow.session import work_folder
+    from recordflow.session import cut_lineage, work_folder
 
     labels = read_named(spark, root, "match_labels")
     cutoff = F.lit(TRAIN_BEFORE).cast("timestamp")
     train = labels.filter(F.col("labeled_at") < cutoff).select("pair_id", "left_id", "right_id", "same")
     held = labels.filter(F.col("labeled_at") >= cutoff).select("pair_id", "left_id", "right_id")
-    profiles = matcher_profiles(spark, root)
+    # Used for the training and the scored pairs: computed once.
+    profiles = cut_lineage(matcher_profiles(spark, root))
     train_f = pair_features(train.drop("same"), profiles).join(train.select("pair_id", "same"), "pair_id")
     model = train_matcher(train_f)
     model.write().overwrite().save(work_folder(spark, "matcher_model"))
