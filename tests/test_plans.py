@@ -42,3 +42,21 @@ def test_first_rows_is_a_top_k(spark, root):
 def test_scan_reads_table_path(spark, root):
     df = read_named(spark, root, "runs")
     assert df.inputFiles()[0].endswith(os.path.join("runs.parquet")) or "runs.parquet" in df.inputFiles()[0]
+
+
+def test_no_pairwise_joins_in_query_plans(spark, small_root):
+    from recordflow.jobs import fetching, geo, history, matching, profiles
+    from tests.test_duckdb_queries import CASES
+
+    jobs = {job for job, _ in CASES} | {
+        profiles.heavy_hitter_companies,
+        profiles.sample_users_by_city,
+        fetching.infer_response_schema,
+        fetching.schema_drift_per_run,
+        history.users_as_of,
+        matching.learn_duplicate_matcher,
+        geo.geo_segments,
+    }
+    for job in jobs:
+        p = plan(job(spark, small_root))
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
