@@ -175,9 +175,9 @@ def nearest_neighbours(points: DataFrame, k: int = 3, max_rounds: int = 40) -> D
     else:
         raise RuntimeError("nearest neighbour search did not settle")
     empty = F.array().cast("array<struct<d:double,nid:bigint>>")
-    found = settled[0]
-    for s in settled[1:]:
-        found = found.unionByName(s)
+    found = points.sparkSession.createDataFrame([], "sid bigint, near array<struct<d:double,nid:bigint>>")
+    for part in settled:
+        found = found.unionByName(part)
     per_point = points.join(sites.select("lat", "lng", "sid", "ids"), ["lat", "lng"]).join(found, "sid", "left")
     colocated = F.transform(F.filter("ids", lambda x: x != F.col("id")), lambda x: F.struct(F.lit(0.0).alias("d"), x.alias("nid")))
     merged = F.slice(F.array_sort(F.concat(colocated, F.coalesce("near", empty))), 1, k)

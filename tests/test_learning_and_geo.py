@@ -111,3 +111,13 @@ def test_nearest_neighbours_few_points(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 1.0)], "id bigint, lat double, lng double")
     got = sorted((r.id, r.rank, r.neighbor_id) for r in nearest_neighbours(df, 3).collect())
     assert got == [(1, 1, 2), (2, 1, 1)]
+
+
+def test_nearest_neighbours_one_crowded_site_and_no_points(spark):
+    from recordflow.operators.neighbours import nearest_neighbours
+
+    crowd = spark.createDataFrame([(i, 1.0, 2.0) for i in range(6)], "id bigint, lat double, lng double")
+    got = {(r.id, r.rank): (r.neighbor_id, r.distance_km) for r in nearest_neighbours(crowd, 3).collect()}
+    assert got[(0, 1)] == (1, 0.0) and got[(0, 3)] == (3, 0.0) and got[(2, 3)] == (3, 0.0) and got[(5, 1)] == (0, 0.0)
+    none = spark.createDataFrame([], "id bigint, lat double, lng double")
+    assert nearest_neighbours(none, 3).count() == 0
