@@ -112,6 +112,8 @@ def infer_schema_rows(elements: DataFrame) -> DataFrame:
     once to a staging folder, so it is distributed like any read.
     """
     spark = elements.sparkSession
+    if elements.limit(1).count() == 0:
+        return spark.createDataFrame([], "path string, spark_type string, n_present bigint")
     stage = staging_folder(spark)
     elements.select(F.col("record").alias("value")).write.mode("overwrite").text(stage)
     inferred = spark.read.json(stage).schema

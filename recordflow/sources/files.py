@@ -143,7 +143,10 @@ def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
     elements = docs.select(F.explode(F.from_json(wrapped, T.ArrayType(T.StringType()))).alias("value"))
     stage = staging_folder(spark)
     elements.write.mode("overwrite").text(stage)
-    schema = spark.read.json(stage).schema
+    if spark.read.text(stage).limit(1).count() == 0:
+        schema = T.StructType([])
+    else:
+        schema = spark.read.json(stage).schema
     remove_own_folder(spark, stage)
     return schema
 

@@ -173,3 +173,12 @@ def test_time_buckets_ignore_session_zone(spark, small_root):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     utc = {(r.host, r.hour.isoformat() if r.hour else None, r.n) for r in fetching.error_rates_hourly(spark, small_root).collect()}
     assert shifted == utc
+
+
+def test_empty_inputs(spark):
+    folder = scratch()
+    with open(os.path.join(folder, "a.json"), "w") as fh:
+        fh.write("[]")
+    assert read_json(spark, folder, multiline=True).count() == 0
+    none = responses(spark, [(1, 1, 1, 200, None, "[]")])
+    assert fetching.infer_schema_rows(element_rows(classify_bodies(none))).count() == 0
