@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Sequence
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -25,47 +28,76 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: A mark after a letter is a token of its own in BPE vocabularies.
+MARKS = ".,"
+
+
 class PieceCache:
     """Encodes texts by way of their distinct pieces.
 
-    ``encode_pieces`` turns a list of strings into lists of ids. At most
-    ``capacity`` pieces are kept, none longer than ``longest`` characters; a
-    full cache starts anew.
+    ``encode_pieces`` turns a list of strings into lists of ids. With ``marks``,
+    a full stop or comma after a letter is encoded apart. At most ``capacity``
+    pieces are kept, none longer than ``longest`` characters; a full cache
+    starts anew.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[Sequence[int]]], pattern: re.Pattern, capacity: int = 1_000_000, longest: int = 64):
-        self.encode_pieces, self.pattern, self.capacity, self.longest = encode_pieces, pattern, capacity, longest
+    def __init__(self, encode_pieces: Callable[[list[str]], list[Sequence[int]]], pattern: re.Pattern, marks: bool = False, capacity: int = 1_000_000, longest: int = 64):
+        self.encode_pieces, self.pattern, self.marks, self.capacity, self.longest = encode_pieces, pattern, marks, capacity, longest
         self.known: dict[str, bytes] = {}
 
-    def _fill(self, pieces: list[str]) -> dict[str, bytes]:
-        """Encodes what is missing; returns the pieces too long to keep."""
-        missing = [p for p in dict.fromkeys(pieces) if p not in self.known]
+    def _fill(self, pieces: set[str]) -> dict[str, bytes]:
+        """Encode what is missing; returns the pieces too long to keep."""
+        missing = pieces.difference(self.known)
         if len(self.known) + len(missing) > self.capacity:
-            self.known = {}
-            missing = list(dict.fromkeys(pieces))
-        long = {}
-        for start in range(0, len(missing), 4096):
-            part = missing[start : start + 4096]
-            for piece, ids in zip(part, self.encode_pieces(part), strict=True):
-                (self.known if len(piece) <= self.longest else long)[piece] = np.asarray(ids, "<u4").tobytes()
-        return long
+            self.known, missing = {}, pieces
+        ended = {p for p in missing if self.marks and p[-1] in MARKS and p[-2:-1].isalpha()}
+        whole = list((missing - ended).union({p[:-1] for p in ended}, MARKS if ended else ()).difference(self.known))
+        for start in range(0, len(whole), 4096):
+            part = whole[start : start + 4096]
+            self.known.update(zip(part, (array("I", ids).tobytes() for ids in self.encode_pieces(part)), strict=True))
+        for piece in ended:
+            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
+        long = [p for p in {*whole, *ended} if len(p) > self.longest]
+        return {p: self.known.pop(p) for p in long}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers."""
         found = [self.pattern.findall(t) for t in texts]
-        long = self._fill([p for pieces in found for p in pieces])
+        long = self._fill(set(chain.from_iterable(found)))
         look = {**self.known, **long}.__getitem__ if long else self.known.__getitem__
         return [np.frombuffer(b"".join(map(look, pieces)), "<u4") for pieces in found]
 
 
+def byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies write bytes: printable ones of Latin-1 as
+    they are, the others as the characters from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+@lru_cache(maxsize=1)
 def bpe_encoder(path: str) -> PieceCache:
-    """Encoder for a ``tokenizers`` BPE file whose splits never join a
-    non-space character with white space after it. Strings of special tokens
-    count as ordinary text."""
+    """Encoder for a byte-level BPE file of the ``tokenizers`` library whose
+    splits never join a non-space character with white space after it. Strings
+    of special tokens count as ordinary text. Tasks in one process share it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    encode = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
-    return PieceCache(lambda pieces: [e.ids for e in encode(pieces, add_special_tokens=False)], STRETCH)
+    model, normalizer, letters = tokenizer.model, tokenizer.normalizer, byte_letters()
+
+    def encode(pieces: list[str]) -> list[Sequence[int]]:
+        """A word of letters alone is never split, so it goes straight to the
+        merges; the rest takes the tokenizer's whole way."""
+        done: dict[str, Sequence[int]] = {}
+        texts = normalizer.normalize_str(" ".join(pieces)).split(" ") if normalizer else pieces
+        for piece, text in zip(pieces, texts, strict=True):
+            if (text[1:] if text[0] == " " and not normalizer else text).isalpha():
+                done[piece] = [t.id for t in model.tokenize(text.encode().decode("latin-1").translate(letters))]
+        rest = [p for p in pieces if p not in done]
+        done.update(zip(rest, (e.ids for e in tokenizer.encode_batch(rest, add_special_tokens=False)), strict=True))
+        return [done[p] for p in pieces]
+
+    return PieceCache(encode, WORDS if normalizer else STRETCH, marks=True)
