@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.web import hour_start, page_url, url_host
-from recordflow.operators.responses import check_status, classify_bodies, element_rows, typed_users
+from recordflow.operators.responses import check_status, classify_bodies, element_rows, is_bad_status, typed_users
 from recordflow.session import cut_lineage, spread, work_folder
 from recordflow.sources.files import staging_folder
+from recordflow.sources.layout import replace_runs
 from recordflow.sources.tables import read_named
 
 # Keys a user object is expected to carry.
@@ -70,21 +71,17 @@ def ingest(checked: DataFrame, out: str) -> DataFrame:
 
     The classification is checkpointed first, so no run's records are
     landed before all of its responses are checked. Records go to
-    ``out/raw`` as JSON lines in one folder per run; a rerun replaces only
-    the runs it writes. Bad responses go to ``out/quarantine`` with their
-    reason. Returns the landed rows as read back.
+    ``out/raw`` as JSON lines and bad responses with their reason to
+    ``out/quarantine``, both in one folder per run. A rerun replaces all that
+    was there of its runs and leaves other runs alone. Returns the landed rows
+    as read back.
     """
     spark = checked.sparkSession
-    checked = cut_lineage(checked)
+    checked = cut_lineage(checked.drop("body"))
+    runs = [r["run_id"] for r in checked.select("run_id").distinct().collect()]
     bad = checked.filter(F.col("reason").isNotNull()).select("response_id", "target_id", "run_id", "status", "error", "reason")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    rows = element_rows(checked)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .json(f"{out}/raw")
-    )
+    replace_runs(bad, runs, f"{out}/quarantine", "parquet")
+    replace_runs(element_rows(checked), runs, f"{out}/raw", "json")
     schema = T.StructType(
         [
             T.StructField("response_id", T.LongType()),
@@ -94,10 +91,16 @@ def ingest(checked: DataFrame, out: str) -> DataFrame:
             T.StructField("run_id", T.LongType()),
         ]
     )
-    landed = spark.read.schema(schema).json(f"{out}/raw")
+    landed = spark.read.schema(schema).json(f"{out}/raw").filter(F.col("response_id").isNotNull())
     return landed.select("response_id", "run_id", "position", "id", "record")
 
 
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The responses that ``ingest`` set aside under ``out``, with the reason."""
+    schema = "response_id bigint, target_id bigint, status int, error string, reason string, run_id bigint"
+    return spark.read.schema(schema).parquet(f"{out}/quarantine").filter(F.col("response_id").isNotNull())
+
+
 def ingest_api_responses(spark: SparkSession, root: str) -> DataFrame:
     """Check stored responses, land the records of good bodies per run and
     quarantine the rest; returns the landed records."""
@@ -396,3 +399,61 @@ SELECT response_id, CAST(position AS INTEGER) AS position,
                               struct_pack(lat := {_text('address.geo.lat')}, lng := {_text('address.geo.lng')}) END) END AS address
 FROM e JOIN objects USING (response_id)
 """
+
+
+#: Milliseconds: the first retry delay, the longest one, and the fetch timeout.
+FIRST_DELAY, LONGEST_DELAY, TIMEOUT = 1_000, 30_000, 30_000
+
+
+def fetch_backoff_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Retry delay and concurrency to use for each host in the next run.
+
+    A run went badly for a host if more than 15% of its responses failed or the
+    95th percentile of their time reached the timeout. Each bad run halves the
+    concurrency and doubles the delay; each other one adds a slot and resets
+    the delay. The percentile needs no sorting: it is below the timeout if
+    enough responses are.
+    """
+    timed = F.count("elapsed_ms")
+    in_time = F.count(F.when(F.col("elapsed_ms") < TIMEOUT, 1))
+    failed = F.count(F.when(is_bad_status(), 1))
+    slow = (timed > 0) & (in_time < F.floor((timed * 95 + 99) / 100))
+    runs = (
+        responses(spark, root)
+        .groupBy(url_host("url").alias("host"), "run_id")
+        .agg(((failed * 100 > F.count("*") * 15) | slow).alias("bad"))
+        .groupBy("host")
+        .agg(F.array_sort(F.collect_list(F.struct("run_id", "bad"))).alias("runs"))
+    )
+
+    def after(state: F.Column, run: F.Column) -> F.Column:
+        delay, slots = state["delay"], state["slots"]
+        return F.struct(
+            F.when(run["bad"], F.least(delay * 2, F.lit(LONGEST_DELAY))).otherwise(FIRST_DELAY).cast("long").alias("delay"),
+            F.when(run["bad"], F.greatest(F.floor(slots / 2), F.lit(1))).otherwise(slots + 1).cast("long").alias("slots"),
+        )
+
+    start = F.struct(F.lit(FIRST_DELAY).cast("long").alias("delay"), F.lit(1).cast("long").alias("slots"))
+    plan = runs.withColumn("end", F.aggregate("runs", start, after))
+    n_bad = F.size(F.filter("runs", lambda r: r["bad"])).cast("long")
+    return plan.select("host", F.size("runs").cast("long").alias("n_runs"), n_bad.alias("n_bad_runs"), F.col("end.delay").alias("retry_delay_ms"), F.col("end.slots").alias("concurrency"))
+
+
+BACKOFF_PLAN_SQL = f"""
+WITH RECURSIVE runs AS (
+  SELECT {_HOST_SQL.format(u="url")} AS host, run_id,
+         100 * count(*) FILTER (WHERE status IS NULL OR status < 200 OR status >= 300 OR error IS NOT NULL) > 15 * count(*)
+         OR coalesce(list_sort(list(elapsed_ms) FILTER (WHERE elapsed_ms IS NOT NULL))
+                     [CAST((95 * count(elapsed_ms) + 99) // 100 AS BIGINT)] >= {TIMEOUT}, false) AS bad
+  FROM api_responses GROUP BY 1, 2),
+steps AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY run_id) AS k FROM runs),
+walk AS (
+  SELECT DISTINCT host, CAST(0 AS BIGINT) AS k, CAST({FIRST_DELAY} AS BIGINT) AS delay, CAST(1 AS BIGINT) AS slots FROM steps
+  UNION ALL
+  SELECT w.host, s.k, CASE WHEN s.bad THEN least(2 * w.delay, {LONGEST_DELAY}) ELSE {FIRST_DELAY} END,
+         CASE WHEN s.bad THEN greatest(w.slots // 2, 1) ELSE w.slots + 1 END
+  FROM walk w JOIN steps s ON s.host = w.host AND s.k = w.k + 1)
+SELECT host, count(*) AS n_runs, count(*) FILTER (WHERE bad) AS n_bad_runs,
+       any_value(delay) AS retry_delay_ms, any_value(slots) AS concurrency
+FROM steps JOIN (SELECT host, max_by(delay, k) AS delay, max_by(slots, k) AS slots FROM walk GROUP BY host) USING (host) GROUP BY host
+"""

@@ -130,6 +130,11 @@ def load_users_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, name)
 
 
+def landed_runs(df: DataFrame) -> DataFrame:
+    """Raw rows as read from run folders, whose names give no integer width."""
+    return df.withColumn("run_id", F.col("run_id").cast("bigint")).select(*RAW_COLUMNS)
+
+
 def write_runs_partitioned(spark: SparkSession, root: str, rewrite_runs=(5, 6)) -> DataFrame:
     """Write the raw layer in one folder per run, then rewrite two runs with
     their e-mail blanked, replacing only those runs' folders."""
@@ -138,7 +143,7 @@ def write_runs_partitioned(spark: SparkSession, root: str, rewrite_runs=(5, 6))
     write_partitions(raw, out, replace_all=True)
     changed = raw.filter(F.col("run_id").isin(list(rewrite_runs))).withColumn("email", F.lit(None).cast("string"))
     write_partitions(changed, out)
-    return read_parquet(spark, out, glob=None).select(*RAW_COLUMNS)
+    return landed_runs(read_parquet(spark, out, glob=None))
 
 
 REWRITTEN_RUNS_SQL = """
@@ -169,7 +174,7 @@ def compact_raw_layer(spark: SparkSession, root: str) -> DataFrame:
         spark.sql(f"ALTER TABLE {name} PARTITION ({key} = {value}) SET LOCATION '{big}/{spec}'")
     spark.catalog.refreshTable(name)
     remove_own_paths(spark, [small])
-    return spark.table(name).select(*RAW_COLUMNS)
+    return landed_runs(spark.table(name))
 
 
 def retain_recent_runs(spark: SparkSession, root: str, keep: int = 8) -> DataFrame:
@@ -182,7 +187,7 @@ def retain_recent_runs(spark: SparkSession, root: str, keep: int = 8) -> DataFra
     kept = {r["run_id"] for r in runs.orderBy(F.desc("run_id")).limit(keep).collect()}
     present = [r["run_id"] for r in raw.select("run_id").distinct().collect()]
     remove_own_paths(spark, partition_folders(spark, out, [v for v in present if v not in kept]))
-    return read_parquet(spark, out, glob=None).select(*RAW_COLUMNS)
+    return landed_runs(read_parquet(spark, out, glob=None))
 
 
 RECENT_RUNS_SQL = """

@@ -81,7 +81,7 @@ def element_rows(checked: DataFrame, keep=("response_id", "run_id")) -> DataFram
     kept = F.when(F.col("reason").isNull(), F.col("elements"))
     rows = checked.select(*keep, F.posexplode_outer(kept).alias("position", "record")).filter(F.col("position").isNotNull())
     raw_id = F.get_json_object("record", "$.id")
-    id_col = F.when(raw_id.rlike(r"^-?[0-9]{1,18}$"), raw_id.cast("bigint"))
+    id_col = F.when(raw_id.rlike(r"^-?[0-9]+$"), raw_id.try_cast("bigint"))
     return rows.select(*keep, F.col("position").cast("int").alias("position"), id_col.alias("id"), "record")
 
 

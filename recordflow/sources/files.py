@@ -26,6 +26,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the same run (staging and
     scratch folders only)."""

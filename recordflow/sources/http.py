@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Functions of this module travel to the workers with the job, so they need no copy of it there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A transport factory is called once per task and returns a function
 # ``(url, timeout) -> (status, body)`` that raises on transport failure.
 TransportFactory = Callable[[], Callable[[str, float], tuple[int, str]]]
@@ -20,6 +25,8 @@ def urllib_transport() -> Callable[[str, float], tuple[int, str]]:
     import urllib.request
 
     def get(url: str, timeout: float) -> tuple[int, str]:
+        if not url.strip().lower().startswith(("http://", "https://")):
+            raise ValueError("only http and https urls are fetched")
         try:
             with urllib.request.urlopen(url.strip(), timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")

@@ -182,3 +182,20 @@ def test_empty_inputs(spark):
     assert read_json(spark, folder, multiline=True).count() == 0
     none = responses(spark, [(1, 1, 1, 200, None, "[]")])
     assert fetching.infer_schema_rows(element_rows(classify_bodies(none))).count() == 0
+
+
+def test_ingest_replaces_its_runs_and_keeps_other_runs(spark):
+    out = scratch()
+
+    def land(*rows):
+        return fetching.ingest(classify_bodies(responses(spark, list(rows))), out)
+
+    land((1, 33, 1, 200, None, '[{"id": 1234567890123456789}]'), (2, 33, 2, 502, None, "<html/>"))
+    both = land((3, 34, 3, 200, None, '[{"id": 9223372036854775807}, {"id": 9223372036854775808}]'), (4, 34, 4, 200, None, ""))
+    assert {(r.run_id, r.id) for r in both.collect()} == {(33, 1234567890123456789), (34, 9223372036854775807), (34, None)}
+    assert {r.response_id for r in fetching.read_quarantine(spark, out).collect()} == {2, 4}
+    # Run 33 again, with nothing good and nothing new: its old rows are gone.
+    again = land((2, 33, 2, 502, None, "<html/>"))
+    assert {r.run_id for r in again.collect()} == {34}
+    land((1, 33, 1, 200, None, '[{"id": 5}]'))
+    assert {r.response_id for r in fetching.read_quarantine(spark, out).collect()} == {4}
