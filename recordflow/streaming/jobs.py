@@ -11,17 +11,22 @@ from recordflow.functions.web import url_host
 from recordflow.operators.responses import classify_bodies, element_rows
 from recordflow.schemas import RAW_COLUMNS
 from recordflow.session import cut_lineage, spread, work_folder
+from recordflow.sources.files import is_folder
 from recordflow.streaming.sinks import read_appended, read_latest, run_available
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of table ``name`` in the folder ``root`` read as a stream;
-    new files matching the name are picked up as they arrive."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The files of table ``name`` in the folder ``root`` read as a stream.
+
+    A table that is a folder of part files is read part by part, and parts that
+    arrive later are picked up. A table that is a single file is read once."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 ELEMENT_SCHEMA = T.StructType(

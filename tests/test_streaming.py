@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from recordflow.streaming import jobs
 from recordflow.streaming.jobs import ELEMENT_SCHEMA, ingest_stream, stream_table
 from recordflow.streaming.sinks import read_appended, read_latest, run_available
 from recordflow.schemas import RAW_COLUMNS
@@ -93,3 +94,11 @@ def record_fingerprint_col():
     from recordflow.functions.fingerprint import record_fingerprint
 
     return record_fingerprint().alias("fingerprint")
+
+
+def test_streams_read_tables_that_are_folders_of_parts(spark, small_root, tmp_path):
+    for name in ("user_records", "api_responses"):
+        spark.read.parquet(f"{small_root}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.stream_run_counts, jobs.stream_error_windows, jobs.stream_record_versions, jobs.stream_drop_repeated_rows, jobs.stream_ingest_responses):
+        from_file, from_parts = (sorted(map(str, job(spark, str(r)).collect())) for r in (small_root, tmp_path))
+        assert from_file and from_file == from_parts, job.__name__
