@@ -12,7 +12,7 @@ from recordflow.operators.kmeans import kmeans
 
 def geo_segments(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Eight k-means segments of customer coordinates (plain degrees)."""
-    pts = geo_points(latest_users(spark, root)).select("id", F.col("lat").alias("x"), F.col("lng").alias("y"))
+    pts = geo_points(latest_users(spark, root, "address")).select("id", F.col("lat").alias("x"), F.col("lng").alias("y"))
     assigned, _ = kmeans(pts, k)
     return assigned.groupBy("segment").agg(
         F.avg("x").alias("lat"), F.avg("y").alias("lng"), F.count(F.lit(1)).alias("n_users")
@@ -24,7 +24,7 @@ def nearest_customers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     by great-circle distance (ties to the smaller id)."""
     from recordflow.operators.neighbours import nearest_neighbours
 
-    return nearest_neighbours(geo_points(latest_users(spark, root)), k)
+    return nearest_neighbours(geo_points(latest_users(spark, root, "address")), k)
 
 
 # Brute force over all pairs, for checking small tables only.

@@ -31,7 +31,7 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Ids linked through a shared e-mail or phone, directly or through
     others, with the smallest id of the group and its size."""
     pub = read_named(spark, root, "published_users").select("id", "email", "phone")
-    cur = latest_by_id(raw_records(spark, root)).select("id", "email", "phone")
+    cur = latest_by_id(raw_records(spark, root), ["id", "email", "phone"])
     links = contact_keys(pub.unionByName(cur))
     comp = connected_components(links)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
@@ -108,7 +108,7 @@ def matcher_profiles(spark: SparkSession, root: str) -> DataFrame:
 
     cols = ["id", "name", "username", "email", "phone", "website", "company", "address"]
     pub = read_named(spark, root, "published_users").select(*cols)
-    cur = latest_by_id(raw_records(spark, root)).select(*cols)
+    cur = latest_by_id(raw_records(spark, root), cols)
     return profile_rows(pub.unionByName(cur))
 
 

@@ -27,8 +27,9 @@ from recordflow.session import work_folder
 from recordflow.sources.files import read_parquet, write_parquet
 
 
-def latest_users(spark: SparkSession, root: str) -> DataFrame:
-    return latest_by_id(raw_records(spark, root))
+def latest_users(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The latest version of each customer, with ``id`` and ``columns``, or all columns."""
+    return latest_by_id(raw_records(spark, root), ["id", *columns] if columns else None)
 
 
 def shared_keys(df: DataFrame, key: str, out: str) -> DataFrame:
@@ -46,7 +47,7 @@ def shared_keys(df: DataFrame, key: str, out: str) -> DataFrame:
 
 def duplicate_emails_across_ids(spark: SparkSession, root: str) -> DataFrame:
     """Valid normalised e-mails that two or more current ids share."""
-    cur = latest_users(spark, root).select("id", valid_email_or_null("email").alias("k"))
+    cur = latest_users(spark, root, "email").select("id", valid_email_or_null("email").alias("k"))
     return shared_keys(cur, "k", "email")
 
 
@@ -61,7 +62,7 @@ GROUP BY 1 HAVING count(DISTINCT id) >= 2
 def username_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Usernames that collide across current ids when case and outer white
     space are ignored."""
-    cur = latest_users(spark, root).select("id", fold_key("username").alias("k"))
+    cur = latest_users(spark, root, "username").select("id", fold_key("username").alias("k"))
     return shared_keys(cur, "k", "username")
 
 
@@ -75,9 +76,9 @@ GROUP BY 1 HAVING count(DISTINCT id) >= 2
 
 def users_per_company(spark: SparkSession, root: str) -> DataFrame:
     """Current customers per company name, ignoring case and outer spaces."""
-    cur = latest_users(spark, root)
+    cur = latest_users(spark, root, "company.name")
     # One row per id, so a row count is the distinct id count.
-    return cur.groupBy(fold_key(F.col("company.name")).alias("company")).agg(F.count(F.lit(1)).alias("n_users"))
+    return cur.groupBy(fold_key(F.col("company_name")).alias("company")).agg(F.count(F.lit(1)).alias("n_users"))
 
 
 USERS_PER_COMPANY_SQL = f"""
@@ -88,11 +89,11 @@ SELECT lower(trim(company.name)) AS company, count(DISTINCT id) AS n_users FROM
 
 def users_per_city(spark: SparkSession, root: str) -> DataFrame:
     """Current customers per city, and how many have valid coordinates."""
-    cur = latest_users(spark, root)
+    cur = latest_users(spark, root, "address.city", "address.geo")
     # One row per id, so row counts are distinct id counts.
-    return cur.groupBy(F.col("address.city").alias("city")).agg(
+    return cur.groupBy(F.col("address_city").alias("city")).agg(
         F.count(F.lit(1)).alias("n_users"),
-        F.count(F.when(geo_valid(F.col("address.geo")), 1)).alias("n_geo_valid"),
+        F.count(F.when(geo_valid(F.col("address_geo")), 1)).alias("n_geo_valid"),
     )
 
 
@@ -106,7 +107,7 @@ FROM latest GROUP BY 1
 
 def top_email_domains(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` e-mail domains with the most current customers."""
-    cur = latest_users(spark, root).filter(email_valid("email"))
+    cur = latest_users(spark, root, "email").filter(email_valid("email"))
     counts = cur.groupBy(email_domain("email").alias("domain")).agg(F.count(F.lit(1)).alias("n_users"))
     top = counts.orderBy(F.desc("n_users"), F.asc("domain")).limit(n)
     return top.select(
@@ -136,7 +137,7 @@ def geo_points(cur: DataFrame) -> DataFrame:
 
 def geo_grid_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current customers per one-degree cell of valid coordinates."""
-    pts = geo_points(latest_users(spark, root))
+    pts = geo_points(latest_users(spark, root, "address"))
     return pts.groupBy(
         F.floor("lat").cast("int").alias("cell_lat"), F.floor("lng").cast("int").alias("cell_lng")
     ).agg(F.count(F.lit(1)).alias("n_users"))
@@ -372,6 +373,6 @@ def sample_users_by_city(spark: SparkSession, root: str, fraction: float = 0.1,
     """A reproducible sample of current customers: each id is kept when a
     seeded hash of it falls below ``fraction``, so every city (stratum) is
     sampled at the same rate and the same seed gives the same sample."""
-    cur = latest_users(spark, root)
+    cur = latest_users(spark, root, "address.city", "name", "email")
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(1_000_000))
-    return cur.filter(draw < int(fraction * 1_000_000)).select("id", F.col("address.city").alias("city"), "name", "email")
+    return cur.filter(draw < int(fraction * 1_000_000)).select("id", F.col("address_city").alias("city"), "name", "email")

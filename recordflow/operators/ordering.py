@@ -42,13 +42,16 @@ def sort_key(df: DataFrame, order_by) -> Column:
     return F.struct(*fields)
 
 
-def first_by_key(df: DataFrame, keys: Sequence[str], order_by) -> DataFrame:
-    """The first whole row per key under ``order_by``.
+def first_by_key(df: DataFrame, keys: Sequence[str], order_by, columns: Sequence[str] | None = None) -> DataFrame:
+    """The first row per key under ``order_by``, with ``columns`` or all of them.
+    A field of a struct, like ``a.b``, comes back as ``a_b``. Only what is asked
+    for and what the order needs is shuffled.
 
     ``min_by`` is a declarative aggregate: each map task keeps one candidate
     per key before the exchange, so a key holding a third of the rows sends
     one row per task, never the whole group.
     """
-    cols = df.columns
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), sort_key(df, order_by)).alias("_w"))
-    return picked.select(*[F.col("_w").getField(c).alias(c) for c in cols])
+    cols = columns or df.columns
+    names = [c.replace(".", "_") for c in cols]
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c).alias(n) for c, n in zip(cols, names, strict=True)]), sort_key(df, order_by)).alias("_w"))
+    return picked.select(*[F.col("_w").getField(n).alias(n) for n in names])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from recordflow.functions.fingerprint import record_fingerprint
@@ -21,7 +23,8 @@ LATEST_ORDER = [
 ]
 
 
-def latest_by_id(raw: DataFrame) -> DataFrame:
-    """One row per non-null id: its latest version, all columns unchanged."""
+def latest_by_id(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per non-null id: its latest version, with ``columns`` or all
+    columns of ``raw``, unchanged."""
     keyed = drop_null_keys(raw, ["id"]).withColumn("_fp", record_fingerprint())
-    return first_by_key(keyed, ["id"], LATEST_ORDER).drop("_fp")
+    return first_by_key(keyed, ["id"], LATEST_ORDER, columns or raw.columns)

@@ -2,7 +2,7 @@
 
 import os
 
-from recordflow.jobs import cleaning, prompts
+from recordflow.jobs import cleaning, profiles, prompts
 from recordflow.operators.clean import clean_customers
 from recordflow.operators.versions import latest_by_id
 from recordflow.sources.tables import read_named
@@ -60,3 +60,9 @@ def test_no_pairwise_joins_in_query_plans(spark, small_root):
     for job in jobs:
         p = plan(job(spark, small_root))
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
+
+
+def test_counts_per_city_shuffle_no_other_columns(spark, small_root):
+    plan = profiles.users_per_city(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    first = next(line for line in reversed(plan.splitlines()) if "min_by" in line)
+    assert "city" in first and "username" not in first and "phone" not in first
