@@ -29,7 +29,7 @@ def _initial_centres(points: DataFrame, k: int, x: str, y: str, seed: int) -> li
     return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 
 
-def kmeans(points: DataFrame, k: int, x: str = "x", y: str = "y", seed: int = 7, max_rounds: int = 500):
+def kmeans(points: DataFrame, k: int, x: str = "x", y: str = "y", seed: int = 7, tolerance: float = 1e-9):
     """Cluster ``points`` into ``k`` non-empty segments.
 
     Starts from Spark ML's k-means|| centres and runs Lloyd rounds until no
@@ -44,7 +44,7 @@ def kmeans(points: DataFrame, k: int, x: str = "x", y: str = "y", seed: int = 7,
     if n < k:
         raise ValueError(f"{n} points cannot form {k} non-empty segments")
     centres = _initial_centres(pts, k, x, y, seed)
-    for _ in range(max_rounds):
+    while True:
         seg = _assign(pts, centres, x, y)
         stats = {
             r["segment"]: r
@@ -68,9 +68,9 @@ def kmeans(points: DataFrame, k: int, x: str = "x", y: str = "y", seed: int = 7,
                     .first()
                 )
                 new[j] = (float(far[x]), float(far[y]))
-        if new == centres:
+        # Sums of distributed parts may differ in the last digits from round to round.
+        moved = max(abs(a - b) for old, now in zip(centres, new, strict=True) for a, b in zip(old, now, strict=True))
+        if moved <= tolerance:
             break
         centres = new
-    else:
-        raise RuntimeError(f"k-means did not settle in {max_rounds} rounds")
     return pts.withColumn("segment", _assign(pts, centres, x, y).cast("int")), centres
