@@ -140,3 +140,24 @@ WITH m AS (
   FROM model_replies WHERE reply IS NOT NULL)
 SELECT * FROM m WHERE len(emails) > 0 OR n_phones > 0
 """
+
+
+def summary_coverage_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each run that its summary prompts left out or repeated.
+
+    A run's customers are those it landed. ``n_prompts`` counts the batches of
+    the run that held one; customers in exactly one are not listed.
+    """
+    landed = read_named(spark, root, "user_records").select("run_id", "id").filter("id is not null").distinct()
+    held = read_named(spark, root, "prompt_records").select("run_id", F.col("customer_id").alias("id"), "batch_id").distinct()
+    counts = held.groupBy("run_id", "id").agg(F.count("*").alias("n"))
+    n_prompts = F.coalesce("n", F.lit(0)).cast("long")
+    return landed.join(counts, ["run_id", "id"], "left").select("run_id", "id", n_prompts.alias("n_prompts")).filter("n_prompts != 1")
+
+
+SUMMARY_COVERAGE_SQL = """
+SELECT r.run_id, r.id, count(DISTINCT p.batch_id) AS n_prompts
+FROM (SELECT DISTINCT run_id, id FROM user_records WHERE id IS NOT NULL) r
+LEFT JOIN prompt_records p ON p.run_id = r.run_id AND p.customer_id = r.id
+GROUP BY 1, 2 HAVING count(DISTINCT p.batch_id) <> 1
+"""

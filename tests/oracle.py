@@ -18,6 +18,7 @@ TABLES = [
     "published_users",
     "model_replies",
     "match_labels",
+    "prompt_records",
     "customer",
     "nation",
 ]
