@@ -10,7 +10,10 @@ over the whole corpus, language by language.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,17 @@ MEASURES = (
 )
 
 
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> tuple[PieceCache, np.ndarray]:
+    """Encoder of single words, and which ids stand for a byte. Tasks in one
+    process share it."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=vocabulary)
+    is_byte = np.array([model.is_byte(i) for i in range(model.vocab_size())])
+    return PieceCache(lambda pieces: model.encode(pieces, num_threads=1), re.compile(WORD)), is_byte
+
+
 def repeated_words(codes: np.ndarray) -> int:
     """Words in windows of three that occur at least twice in the text."""
     if len(codes) < 4:
@@ -62,18 +76,12 @@ def measure(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``(doc_id, version, lang)`` and ``MEASURES`` of each whole text; null: empty."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=vocabulary)
-        is_byte = np.array([model.is_byte(i) for i in range(model.vocab_size())])
-        encoder = PieceCache(lambda pieces: model.encode(pieces, num_threads=1), re.compile(WORD))
+        encoder, is_byte = word_encoder(vocabulary)
         for chunk in text_chunks(batches, limit=2 << 20):
             texts, rows = chunk["text"].to_pylist(), []
-            code: dict[str, int] = {}
-            for text, tokens in zip(texts, encoder.encode(texts), strict=True):
-                words = encoder.pattern.findall(text)
-                for word in words:
-                    code.setdefault(word, len(code))
+            split = [encoder.pattern.findall(t) for t in texts]
+            code: dict[str, int] = defaultdict(count().__next__)
+            for text, words, tokens in zip(texts, split, encoder.encode_pieces_of(split), strict=True):
                 codes = np.fromiter(map(code.__getitem__, words), np.int64, len(words))
                 lines = [line for line in text.split("\n") if encoder.pattern.search(line)]
                 chars = sum(map(len, words))
@@ -82,7 +90,7 @@ def measure(docs: DataFrame, vocabulary: str) -> DataFrame:
                     chars / max(1, len(tokens)), float(np.count_nonzero(is_byte[tokens])) / max(1, len(tokens)), mean_entropy(tokens.astype(np.int64)),
                 ))
                 if len(code) > 1 << 20:  # three codes must fit one integer
-                    code = {}
+                    code = defaultdict(count().__next__)
             types = [pa.int64()] * 5 + [pa.float64()] * 3
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
             yield pa.record_batch([chunk["doc_id"], chunk["version"], chunk["lang"], *columns], names=["doc_id", "version", "lang", *[m.split()[0] for m in MEASURES.split(", ")]])

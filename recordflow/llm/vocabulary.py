@@ -62,7 +62,10 @@ class PieceCache:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers."""
-        found = [self.pattern.findall(t) for t in texts]
+        return self.encode_pieces_of([self.pattern.findall(t) for t in texts])
+
+    def encode_pieces_of(self, found: list[list[str]]) -> list[np.ndarray]:
+        """Ids of texts that are already cut into pieces."""
         long = self._fill(set(chain.from_iterable(found)))
         look = {**self.known, **long}.__getitem__ if long else self.known.__getitem__
         return [np.frombuffer(b"".join(map(look, pieces)), "<u4") for pieces in found]
