@@ -137,7 +137,7 @@ def drop_repeats(docs: DataFrame, window: int, split: Split, choose: Choose, res
     """
     spark = docs.sparkSession
     buckets = shuffle_partitions(spark)
-    groups = 4 * buckets
+    groups = 2 * buckets
     texts = keyed_texts(docs)
     by_run = "bucket int, runs binary"
     by_document = "part int, runs binary"
