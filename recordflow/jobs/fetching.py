@@ -163,16 +163,16 @@ def schema_drift_per_run(spark: SparkSession, root: str) -> DataFrame:
     """Per run, user objects with unexpected or missing keys, text or null
     ids, and status-200 bodies that are not JSON objects or arrays."""
     checked = checked_responses(spark, root)
-    elems = element_rows(checked).withColumn("v", F.parse_json("record"))
+    elems = element_rows(checked).withColumn("raw_id", F.from_json("record", "id variant")["id"])
     keys = F.json_object_keys("record")
     expected = F.array(*[F.lit(k) for k in EXPECTED_KEYS])
-    id_type = F.schema_of_variant(F.variant_get("v", "$.id", "variant"))
+    id_type = F.schema_of_variant("raw_id")
     per_obj = elems.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_objects"),
         F.count(F.when(F.size(F.array_except(keys, expected)) > 0, 1)).alias("n_extra_keys"),
         F.count(F.when(F.size(F.array_except(expected, keys)) > 0, 1)).alias("n_missing_keys"),
         F.count(F.when(id_type == "STRING", 1)).alias("n_text_ids"),
-        F.count(F.when(F.variant_get("v", "$.id", "variant").isNull() | (id_type == "VOID"), 1)).alias("n_null_ids"),
+        F.count(F.when(F.col("raw_id").isNull() | (id_type == "VOID"), 1)).alias("n_null_ids"),
     )
     # Counted with a conditional aggregate rather than a filter, so the body
     # checks run after the spread, not inside the scan.

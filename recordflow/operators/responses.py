@@ -41,25 +41,37 @@ def check_status(df: DataFrame, on_error: str = "fail") -> DataFrame:
     raise ValueError(f"unknown on_error: {on_error}")
 
 
+# JSON by the standard, without the liberties that Spark's reader allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _elements(body: str) -> F.Column:
     """The body as an array of raw JSON element texts (a single object is an
     array of one); null when it is not JSON of that shape."""
     b = strip(body)
     wrapped = F.when(b.startswith("{"), F.concat(F.lit("["), b, F.lit("]"))).otherwise(b)
-    return F.from_json(wrapped, T.ArrayType(T.StringType()))
+    return F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT)
+
+
+def is_one_value(text: F.Column) -> F.Column:
+    """Whether ``text`` is one JSON value with nothing after it.
+
+    Spark's parser stops after the first value. So the text is read inside an
+    array and inside an object: whatever follows the value breaks one of them.
+    """
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), STRICT)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT)
+    return in_array.isNotNull() & in_object["v"].isNotNull()
 
 
 def classify_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``elements`` (array of element JSON texts) and ``reason`` (null for
     a good response). Good: status 200, no transport error, and a body of
     strict JSON that is an array of objects or one object.
-
-    Spark's parser stops after the first value, so a body must also end
-    where its array or object closes.
     """
     b = strip(body)
     elements = _elements(body)
-    valid_json = F.try_parse_json(F.col(body)).isNotNull() & (b.endswith("]") | b.endswith("}"))
+    valid_json = is_one_value(b)
     all_objects = F.forall(elements, lambda e: strip(e).startswith("{"))
     reason = (
         F.when(F.col("error").isNotNull(), F.lit(REASON_TRANSPORT))
