@@ -16,7 +16,7 @@ from recordflow.operators.ranking import with_position
 from recordflow.operators.sequence import with_previous
 from recordflow.schemas import CONTENT_COLUMNS, RAW_COLUMNS, USER_COLUMNS
 from recordflow.session import work_folder
-from recordflow.sources.catalog import publish_table
+from recordflow.sources.catalog import load_table
 from recordflow.sources.files import read_parquet, write_parquet
 from recordflow.sources.tables import read_named
 
@@ -345,7 +345,7 @@ def upsert_users_table(spark: SparkSession, root: str) -> DataFrame:
     users table and publish the result as one catalog table swap."""
     merged = merged_users(read_named(spark, root, "published_users"), raw_records(spark, root))
     base = work_folder(spark, "users_table")
-    table = publish_table(merged, "recordflow_users.users", base)
+    table = load_table(merged, "recordflow_users.users", base)
     return spark.table(table)
 
 

@@ -66,7 +66,7 @@ def write_processed_parquet(spark: SparkSession, root: str) -> DataFrame:
     out = work_folder(spark, "processed")
     raw = raw_records(spark, root)
     write_parquet(raw, out)
-    write_parquet(clean_customers(raw), out, staged=True)
+    write_parquet(clean_customers(raw), out)
     return read_parquet(spark, out)
 
 

@@ -1,5 +1,5 @@
-"""One whole run: check and land responses, clean, write Parquet, load the
-users table and summarise."""
+"""One whole run: fetch pages, check and land responses, clean, write Parquet,
+load the users table and summarise."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from recordflow.jobs.fetching import ingest
 from recordflow.operators.clean import drop_null_keys, project, uppercase
 from recordflow.operators.ordering import first_by_key
-from recordflow.operators.responses import classify_bodies, typed_users
+from recordflow.operators.responses import check_status, classify_bodies, typed_users
 from recordflow.plans.models import ModelFactory
 from recordflow.plans.summaries import summarize_sample
 from recordflow.schemas import CONTACT_COLUMNS, USER_COLUMNS
 from recordflow.sources.catalog import load_table, read_table
 from recordflow.sources.files import read_parquet, write_parquet
+from recordflow.sources.http import TransportFactory, fetch, urllib_transport
 
 # Which record of an id wins inside one run: the latest response, then the
 # larger response id, then the later position in the body.
@@ -48,7 +49,7 @@ def run_once(
         .transform(lambda d: project(d, USER_COLUMNS))
     )
     processed = f"{base}/processed"
-    write_parquet(clean, processed, staged=True)
+    write_parquet(clean, processed)
     load_table(read_parquet(spark, processed), table, f"{base}/table")
     published = read_table(spark, table, CONTACT_COLUMNS)
     n_landed = landed.count()
@@ -61,3 +62,37 @@ def run_once(
         "prompt",
         "response",
     )
+
+
+def run_from_urls(
+    spark: SparkSession,
+    targets: DataFrame,
+    run_id: int,
+    base: str,
+    table: str,
+    model_factory: ModelFactory,
+    transport: TransportFactory = urllib_transport,
+    on_error: str = "fail",
+    partitions: int | None = None,
+    limit: int = 10,
+) -> DataFrame:
+    """Fetch the pages of ``targets(target_id, url)`` and take them through
+    every layer, as ``run_once`` does.
+
+    Replies are written to ``base/responses`` first, so each page is fetched
+    once. With ``on_error="fail"`` a page without a good reply ends the run
+    there, and the layers of earlier runs stay as they are; ``"drop"`` goes on
+    without it.
+    """
+    pages = fetch(targets.select("target_id", "url"), transport=transport, partitions=partitions)
+    replies = pages.select(
+        F.col("target_id").alias("response_id"),
+        "target_id",
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        "url",
+        F.current_timestamp().alias("requested_at"),
+        *["status", "elapsed_ms", "body", "error"],
+    )
+    write_parquet(replies, f"{base}/responses")
+    stored = check_status(read_parquet(spark, f"{base}/responses"), on_error)
+    return run_once(spark, stored, run_id, base, table, model_factory, limit)

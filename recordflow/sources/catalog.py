@@ -20,38 +20,31 @@ def ensure_database(spark: SparkSession, name: str) -> None:
 
 def load_table(df: DataFrame, name: str, path: str) -> str:
     """Create the database and table when absent, else replace all rows and
-    the schema; the table lives at the explicit ``path``.
+    the schema.
 
-    The write is a blocking Spark job, so the load has completed when this
-    returns. An explicit location keeps reloads in a new session working.
+    Rows are fully written to a new snapshot folder under ``path`` before the
+    catalog points the table at it. So readers see the old rows or the new
+    ones, and a failed load leaves the old ones. Old folders are left untouched.
     """
     spark = df.sparkSession
     ensure_database(spark, name)
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return name
-
-
-def publish_table(df: DataFrame, name: str, base: str) -> str:
-    """Write ``df`` as a new snapshot folder under ``base``, then point the
-    table ``name`` at it.
-
-    Rows are fully written before the table changes, so a failure while
-    computing them leaves the previous snapshot readable. When the table
-    exists with the same schema, one catalog update moves it to the new
-    folder, so readers see the old rows or the new ones; otherwise the table
-    is created (or re-created for a new schema) over the new folder. The old
-    folder is left untouched.
-    """
-    spark = df.sparkSession
-    ensure_database(spark, name)
-    snapshot = f"{base.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(snapshot)
-    fresh = spark.read.parquet(snapshot).schema
-    if spark.catalog.tableExists(name) and spark.table(name).schema == fresh:
+    snapshot = f"{path.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+    df.write.parquet(snapshot)
+    create = f"CREATE TABLE {name} USING parquet LOCATION '{snapshot}'"
+    if not spark.catalog.tableExists(name):
+        spark.sql(create)
+    elif spark.table(name).schema == spark.read.parquet(snapshot).schema:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{snapshot}'")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{snapshot}'")
+        # A new schema takes a new table; the old one steps aside until it is there.
+        aside = f"{name}_{uuid.uuid4().hex}"
+        spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+        try:
+            spark.sql(create)
+        except Exception:
+            spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+            raise
+        spark.sql(f"DROP TABLE {aside}")
     spark.catalog.refreshTable(name)
     return name
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,25 +56,41 @@ def staging_folder(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/recordflow/staging/{uuid.uuid4().hex}"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by=None, staged: bool = False) -> None:
-    """Replace the Parquet folder ``path`` with ``df``.
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder, then put that in the place of ``path``.
 
-    With ``staged=True`` the rows are first computed into a staging folder,
-    so a failure while computing them leaves the previous snapshot in place;
-    only the final copy touches ``path``.
+    What was there stays readable until the new folder is complete, and comes
+    back if the switch fails. It is kept beside the new one under a name that
+    starts with an underscore, which readers of the folder above skip.
     """
-    spark = df.sparkSession
-    source, stage = df, None
-    if staged:
-        stage = staging_folder(spark)
-        df.write.mode("overwrite").parquet(stage)
-        source = spark.read.parquet(stage)
-    writer = source.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if stage:
-        remove_own_folder(spark, stage)
+    fs, target = _fs(spark, path)
+    target = fs.makeQualified(target)
+    mark = uuid.uuid4().hex
+    new, old = (_fs(spark, f"{target.getParent()}/_{target.getName()}-{mark}-{what}")[1] for what in ("new", "before"))
+    try:
+        write(str(new))
+        existed = fs.exists(target)
+        if existed:
+            _move(fs, target, old)
+        try:
+            _move(fs, new, target)
+        except Exception:
+            if existed:
+                _move(fs, old, target)
+            raise
+    except Exception:
+        remove_own_folder(spark, str(new))
+        raise
+
+
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Replace the Parquet folder ``path`` with ``df``."""
+    replace_folder(df.sparkSession, path, df.write.parquet)
 
 
 def read_parquet(spark: SparkSession, path: str, glob: str | None = "*.parquet", schema=None) -> DataFrame:
@@ -97,18 +114,9 @@ def serialize_records(df: DataFrame, out: str = "json") -> DataFrame:
     )
 
 
-def write_json_lines(df: DataFrame, path: str, staged: bool = True) -> None:
+def write_json_lines(df: DataFrame, path: str) -> None:
     """Replace ``path`` with one JSON object per line (splittable on read)."""
-    spark = df.sparkSession
-    lines = serialize_records(df, "value")
-    stage = None
-    if staged:
-        stage = staging_folder(spark)
-        lines.write.mode("overwrite").text(stage)
-        lines = spark.read.text(stage)
-    lines.write.mode("overwrite").text(path)
-    if stage:
-        remove_own_folder(spark, stage)
+    replace_folder(df.sparkSession, path, serialize_records(df, "value").write.text)
 
 
 def write_json_arrays(df: DataFrame, path: str, file_key: str) -> None:
@@ -130,7 +138,7 @@ def write_json_arrays(df: DataFrame, path: str, file_key: str) -> None:
     arrays = objects.groupBy("_k").agg(
         F.concat(F.lit("[\n"), F.array_join(F.collect_list("_j"), ",\n"), F.lit("\n]")).alias("value")
     )
-    arrays.select("value").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    replace_folder(df.sparkSession, path, arrays.select("value").write.option("maxRecordsPerFile", 1).text)
 
 
 def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:

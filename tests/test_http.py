@@ -3,6 +3,9 @@
 import pytest
 
 from recordflow.operators.responses import check_status
+from recordflow.plans.models import dry_run_model
+from recordflow.plans.run import run_from_urls
+from recordflow.sources.catalog import read_table
 from recordflow.sources.http import fetch
 
 
@@ -33,3 +36,15 @@ def test_fetch_records_status_body_and_error(spark):
     with pytest.raises(RuntimeError):
         check_status(fetched, "fail")
     assert [r.url for r in check_status(fetched, "drop").collect()] == ["https://h.test/ok"]
+
+
+def test_run_from_urls_reaches_the_summary_or_leaves_layers_alone(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "https://h.test/ok"), (2, "https://h.test/broken")], "target_id bigint, url string")
+    where = str(tmp_path), "recordflow_test_db.from_urls", dry_run_model, fake_transport
+    done = run_from_urls(spark, pages.filter("target_id = 1"), 5, *where).first()
+    assert (done.run_id, done.n_landed, done.n_clean) == (5, 1, 1) and "Customer ID: 1" in done.prompt
+    with pytest.raises(RuntimeError):
+        run_from_urls(spark, pages, 6, *where)
+    assert read_table(spark, "recordflow_test_db.from_urls").count() == 1
+    assert not (tmp_path / "landing" / "raw" / "run_id=6").exists()
+    assert run_from_urls(spark, pages, 6, *where, on_error="drop").first().n_landed == 1

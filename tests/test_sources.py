@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from recordflow.jobs import fetching, storage
 from recordflow.operators.responses import check_status, classify_bodies, element_rows, typed_users
 from recordflow.schemas import RAW_COLUMNS
+from recordflow.sources import files
 from recordflow.sources.catalog import load_table, read_table
 from recordflow.sources.files import read_json, read_parquet, write_json_arrays, write_json_lines
+from recordflow.sources.layout import compact_into, partition_bytes
 from tests.oracle import spark_rows
 
 
@@ -41,6 +43,12 @@ def test_classify_bodies(spark):
     ]
     got = {r.response_id: r.reason for r in classify_bodies(responses(spark, rows)).collect()}
     assert got == {1: None, 2: None, 3: "not_json", 4: "not_json", 5: "empty", 6: "not_json", 7: "not_objects", 8: "status", 9: "transport_error", 10: None}
+    # One value and nothing after it; a key may occur twice.
+    tails = [" garbage]", '[{"id": 2}]', ',[{"id": 2}]', "]", "}", ',"b":[1]', "}]"]
+    after = [(i, 1, i, 200, None, f'[{{"id": 1}}]{tail}') for i, tail in enumerate(tails)]
+    assert {r.reason for r in classify_bodies(responses(spark, after)).collect()} == {"not_json"}
+    odd = [(1, 1, 1, 200, None, '{"id": 1, "id": 2}'), (2, 1, 2, 200, None, "[{'id': 1}]"), (3, 1, 3, 200, None, '{"id": NaN}')]
+    assert {r.response_id: r.reason for r in classify_bodies(responses(spark, odd)).collect()} == {1: None, 2: "not_json", 3: "not_json"}
     elems = element_rows(classify_bodies(responses(spark, rows))).collect()
     assert sorted((r.response_id, r.position, r.id) for r in elems) == [(1, 0, 1), (1, 1, 2), (2, 0, 3)]
     first = [r.record for r in elems if r.response_id == 1 and r.position == 0][0]
@@ -143,15 +151,16 @@ def test_infer_schema_types(spark):
     assert got["t"] == ("array<string>", 1)
 
 
-def test_publish_table_swaps_snapshots(spark):
-    from recordflow.sources.catalog import publish_table
-
+def test_failed_load_keeps_the_old_table(spark):
     base = scratch()
-    publish_table(spark.range(3), "recordflow_test_db.pub", base)
-    publish_table(spark.range(5, 7), "recordflow_test_db.pub", base)
+    load_table(spark.range(3), "recordflow_test_db.pub", base)
+    load_table(spark.range(5, 7), "recordflow_test_db.pub", base)
     assert sorted(r.id for r in read_table(spark, "recordflow_test_db.pub").collect()) == [5, 6]
-    publish_table(spark.range(2).withColumn("x", F.lit("a")), "recordflow_test_db.pub", base)
+    load_table(spark.range(2).withColumn("x", F.lit("a")), "recordflow_test_db.pub", base)
     assert read_table(spark, "recordflow_test_db.pub").columns == ["id", "x"]
+    with pytest.raises(Exception):
+        load_table(spark.range(3).select(F.raise_error(F.lit("made-up failure")).alias("z")), "recordflow_test_db.pub", base)
+    assert read_table(spark, "recordflow_test_db.pub").count() == 2
 
 
 def test_failed_json_write_keeps_previous_snapshot(spark):
@@ -165,6 +174,37 @@ def test_failed_json_write_keeps_previous_snapshot(spark):
     assert sorted((r.id, r.v) for r in back.collect()) == [(0, "a"), (1, "a"), (2, "a")]
 
 
+def test_failed_switch_keeps_previous_snapshot(spark, monkeypatch):
+    folder = os.path.join(scratch(), "processed")
+    files.write_parquet(spark.range(3), folder)
+    move, calls = files._move, []
+
+    def second_fails(fs, source, target):
+        calls.append(1)
+        if len(calls) == 2:
+            raise OSError("made-up failure")
+        move(fs, source, target)
+
+    monkeypatch.setattr(files, "_move", second_fails)
+    with pytest.raises(OSError):
+        files.write_parquet(spark.range(5), folder)
+    assert read_parquet(spark, folder).count() == 3
+
+
+def test_compacted_files_hold_one_run_and_stay_small(spark):
+    base = scratch()
+    rows = spark.range(4000).select(F.when(F.col("id") < 3000, 1).otherwise(F.col("id") % 5 + 2).alias("run_id"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    rows.repartition(8).write.partitionBy("run_id").parquet(f"{base}/small")
+    most = 60_000
+    compact_into(spark, f"{base}/small", f"{base}/big", target_bytes=most)
+    before, after = partition_bytes(spark, f"{base}/small"), partition_bytes(spark, f"{base}/big")
+    assert before.keys() == after.keys()
+    for run, size in before.items():
+        parts = [p for p in os.listdir(f"{base}/big/run_id={run}") if p.startswith("part-")]
+        assert len(parts) == -(-size // most)
+    assert spark_rows(spark.read.parquet(f"{base}/big").select("run_id", "v")) == spark_rows(rows)
+
+
 def test_time_buckets_ignore_session_zone(spark, small_root):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
