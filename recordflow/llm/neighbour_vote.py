@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.hashing import Powers, Spans, text_bytes, word_bounds
-from recordflow.llm.tables import table, text_chunks
+from recordflow.llm.tables import keyed_texts, staged, table, text_chunks
 
 #: Hashed terms: byte trigrams, and one for words equal to the one before.
 TRIGRAMS = 2047
@@ -51,9 +51,22 @@ def term_counts(column: pa.Array, powers: Powers) -> np.ndarray:
     return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-12)
 
 
-def fit(texts: DataFrame, examples: int = 2000, rank: int = 48, neighbours: int = 15) -> Model:
-    """Fit on ``texts(text, label)``: at most ``examples`` rows per label, the
-    ones whose text hashes lowest. Rows without text or label are left out."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, examples: int) -> DataFrame:
+    """``(text, label)`` of at most ``examples`` rows per label, the ones whose
+    text hashes lowest. Rows without text or label are left out, and repeated
+    rows count once. Ids and hashes are shuffled, texts are not: the choice,
+    which is bounded, is sent to them."""
+    texts = keyed_texts(docs).filter(F.length("text") > 0)
+    known = labels.filter(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int").alias("label"))
+    keys = texts.select("doc_id", "version").join(known, "doc_id").distinct()
+    lowest = [keys.filter(F.col("label") == v).orderBy("version", "doc_id").limit(examples) for v in (0, 1)]
+    chosen = staged(lowest[0].union(lowest[1]), "labelled-sample")
+    return texts.join(F.broadcast(chosen), ["doc_id", "version"]).dropDuplicates(["doc_id", "version", "label"]).select("text", "label")
+
+
+def fit(docs: DataFrame, labels: DataFrame, examples: int = 2000, rank: int = 48, neighbours: int = 15) -> Model:
+    """Fit on ``docs(doc_id, text)`` and their ``labels(doc_id, label)``, on at
+    most ``examples`` texts per label."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -61,10 +74,7 @@ def fit(texts: DataFrame, examples: int = 2000, rank: int = 48, neighbours: int
             rows = term_counts(chunk["text"], powers).astype("<f4")
             yield pa.record_batch([chunk["label"], pa.array([r.tobytes() for r in rows], pa.binary())], names=["label", "terms"])
 
-    rows = texts.filter((F.length("text") > 0) & F.col("label").isin(0, 1)).select("text", F.col("label").cast("int").alias("label"))
-    order = F.xxhash64("text"), F.col("text")
-    chosen = [rows.filter(F.col("label") == v).orderBy(*order).limit(examples) for v in (0, 1)]
-    sample = chosen[0].union(chosen[1]).mapInArrow(measure, "label int, terms binary").toPandas()
+    sample = labelled_sample(docs, labels, examples).mapInArrow(measure, "label int, terms binary").toPandas()
     if sample.empty:
         return Model(np.ones(TERMS), np.zeros((TERMS, 1)), np.zeros((0, 1)), np.zeros(0), neighbours)
     terms = np.frombuffer(b"".join(sample["terms"]), "<f4").reshape(len(sample), TERMS).astype(np.float64)
@@ -117,5 +127,5 @@ def quality_scores(spark: SparkSession, root: str, threshold: float = 0.7) -> Da
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     docs = table(spark, root, "documents").select("doc_id", "text")
     labels = table(spark, root, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
-    scored = score(docs, fit(docs.join(labels, "doc_id")))
+    scored = score(docs, fit(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -73,7 +73,7 @@ def test_votes_find_low_quality_in_held_out_rows(spark, root):
 
 def test_scores_without_examples_or_text_are_one_half(spark):
     docs = documents(spark, [(1, None), (2, ""), (3, "some text")])
-    model = fit(spark.createDataFrame([], "text string, label int"))
+    model = fit(spark.createDataFrame([], "doc_id bigint, text string"), spark.createDataFrame([], "doc_id bigint, label int"))
     assert [r.score for r in score(docs, model).collect()] == [0.5, 0.5, 0.5]
 
 
