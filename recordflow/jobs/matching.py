@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.contact import phone_national, valid_email_or_null
 from recordflow.jobs.cleaning import raw_records
-from recordflow.jobs.sqlparts import LATEST_USERS, email_norm, email_valid
-from recordflow.operators.components import connected_components
+from recordflow.jobs.sqlparts import LATEST_USERS, UPPER_NAME, email_norm, email_valid
+from recordflow.operators.clean import uppercase
+from recordflow.operators.components import component_roots, connected_components
 from recordflow.operators.ordering import first_by_key
 from recordflow.operators.versions import latest_by_id
+from recordflow.schemas import USER_COLUMNS
 from recordflow.sources.tables import read_named
 
 
@@ -97,6 +99,60 @@ FROM p GROUP BY id_a, id_b
 """
 
 
+def merge_people(records: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per person from ``records(id, fetched_at, ...)``, one per
+    customer: ids that ``links(a, b)`` connect, directly or through others,
+    are one person.
+
+    ``merged_ids`` lists a person's customers. Every other column takes the
+    newest value that is not null; records without a fetch time come last, and
+    the smaller id goes first among equals. Each value is an aggregate of its
+    own, so map tasks send one candidate per person and column.
+    """
+    people = component_roots(links.filter("a != b"))
+    known = records.join(people, "id", "left").withColumn("person", F.coalesce("component", "id"))
+    age = F.struct(F.col("fetched_at").isNull(), -F.unix_micros("fetched_at"), F.col("id"))
+    newest = [F.min_by(c, F.when(F.col(c).isNotNull(), age)).alias(c) for c in USER_COLUMNS if c != "id"]
+    merged = known.groupBy("person").agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("merged_ids"), *newest)
+    return merged.drop("person")
+
+
+def merge_duplicate_users(spark: SparkSession, root: str) -> DataFrame:
+    """Merge customers that reviewers found to be the same person. A customer's
+    record is its latest landed version, or else its published row."""
+    published = read_named(spark, root, "published_users").select(*USER_COLUMNS)
+    # Without a fetch time, published rows come after all landed ones.
+    records = latest_by_id(raw_records(spark, root).unionByName(published, allowMissingColumns=True), [*USER_COLUMNS, "fetched_at"])
+    same = resolve_pairs(read_named(spark, root, "match_labels")).filter("same = 1")
+    return uppercase(merge_people(records, same.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))), ["name"])
+
+
+_NEWEST_VALUES = ", ".join(
+    f"first({c} ORDER BY fetched_at DESC NULLS LAST, id) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in USER_COLUMNS if c != "id"
+)
+
+MERGED_USERS_SQL = f"""
+WITH RECURSIVE {LATEST_USERS},
+records AS (
+  SELECT {", ".join(USER_COLUMNS)}, fetched_at FROM latest
+  UNION ALL
+  SELECT {", ".join(USER_COLUMNS)}, NULL FROM published_users WHERE id NOT IN (SELECT id FROM latest)),
+pairs AS (
+  SELECT least(left_id, right_id) AS a, greatest(left_id, right_id) AS b FROM match_labels
+  GROUP BY ALL HAVING arg_max(same, struct_pack(labeled_at, pair_id)) = 1),
+e AS (SELECT a AS src, b AS dst FROM pairs UNION SELECT b, a FROM pairs),
+walk(src, dst) AS (
+  SELECT src, dst FROM e
+  UNION
+  SELECT w.src, e.dst FROM walk w JOIN e ON w.dst = e.src),
+people AS (SELECT src AS id, min(dst) AS person FROM walk GROUP BY src),
+merged AS (
+  SELECT min(id) AS id, list(id ORDER BY id) AS merged_ids, {_NEWEST_VALUES}
+  FROM records LEFT JOIN people USING (id) GROUP BY coalesce(person, id))
+SELECT id, merged_ids, {UPPER_NAME} AS name, username, email, phone, website, company, address FROM merged
+"""
+
+
 # Reviews before this moment train the matcher; later ones are scored.
 TRAIN_BEFORE = "2026-02-20T00:00:00Z"
 
