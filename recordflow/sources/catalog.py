@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.sources.files import remove_own_folder
+
 
 def _database(name: str) -> str | None:
     parts = name.split(".")
@@ -24,12 +26,17 @@ def load_table(df: DataFrame, name: str, path: str) -> str:
 
     Rows are fully written to a new snapshot folder under ``path`` before the
     catalog points the table at it. So readers see the old rows or the new
-    ones, and a failed load leaves the old ones. Old folders are left untouched.
+    ones, and a failed load leaves the old ones and no files of its own. Old
+    folders are left untouched.
     """
     spark = df.sparkSession
     ensure_database(spark, name)
     snapshot = f"{path.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
-    df.write.parquet(snapshot)
+    try:
+        df.write.parquet(snapshot)
+    except Exception:
+        remove_own_folder(spark, snapshot)
+        raise
     create = f"CREATE TABLE {name} USING parquet LOCATION '{snapshot}'"
     if not spark.catalog.tableExists(name):
         spark.sql(create)
@@ -43,6 +50,7 @@ def load_table(df: DataFrame, name: str, path: str) -> str:
             spark.sql(create)
         except Exception:
             spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+            remove_own_folder(spark, snapshot)
             raise
         spark.sql(f"DROP TABLE {aside}")
     spark.catalog.refreshTable(name)

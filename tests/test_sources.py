@@ -10,6 +10,7 @@ from recordflow.jobs import fetching, storage
 from recordflow.operators.responses import check_status, classify_bodies, element_rows, typed_users
 from recordflow.schemas import RAW_COLUMNS
 from recordflow.sources import files
+from recordflow.plans.backfill import replay_loads
 from recordflow.sources.catalog import load_table, read_table
 from recordflow.sources.files import read_json, read_parquet, write_json_arrays, write_json_lines
 from recordflow.sources.layout import compact_into, partition_bytes
@@ -163,6 +164,16 @@ def test_failed_load_keeps_the_old_table(spark):
     assert read_table(spark, "recordflow_test_db.pub").count() == 2
 
 
+def test_replayed_loads_leave_the_last_complete_one(spark):
+    base = scratch()
+    name = f"recordflow_test_db.replay_{os.path.basename(base).replace('-', '_')}"
+    broken = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("id")).alias("id"))
+    loads = [(1, broken), (2, spark.range(4)), (3, broken), (4, spark.range(0)), (5, spark.range(2))]
+    got = [tuple(r) for r in replay_loads(spark, loads, name, base).orderBy("run_id").collect()]
+    assert got == [(1, False, None, 0), (2, True, 2, 4), (3, False, 2, 4), (4, True, 4, 0), (5, True, 5, 2)]
+    assert len(os.listdir(base)) == 3  # one folder per complete load
+
+
 def test_failed_json_write_keeps_previous_snapshot(spark):
     folder = os.path.join(scratch(), "raw")
     first = spark.range(3).select(F.col("id"), F.lit("a").alias("v"))
