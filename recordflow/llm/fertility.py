@@ -26,6 +26,9 @@ from recordflow.llm.vocabulary import PieceCache, vocabulary_path
 SYMBOLS = "#*$%&|<>"
 #: Tokens in one measurement of entropy, so that long texts compare with short ones.
 STRETCH = 256
+#: Documents of one language meet its range in this many groups, so that a
+#: common language is spread over as many tasks.
+GROUPS = 64
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "chars_per_token double, byte_share double, token_entropy double"
@@ -143,14 +146,16 @@ def quality_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     repeats = 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
     measured = staged(measure(docs, vocabulary).withColumn("base_failed", (F.col("n_words") < 50) | repeats), "token-measures")
-    ranges = normal_ranges(measured).withColumnRenamed("lang", "l")
+    groups = F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1)))
+    ranges = normal_ranges(measured).withColumnRenamed("lang", "l").withColumn("group", groups)
+    group = F.pmod(F.xxhash64(measured["doc_id"], measured["version"]), F.lit(GROUPS))
     normal = (
         F.col("chars_per_token").between(F.col("low_chars"), F.col("high_chars"))
         & (F.col("byte_share") <= F.col("high_bytes"))
         & (F.col("token_entropy") >= F.col("low_entropy"))
     )
-    judged = measured.join(ranges, measured["lang"].eqNullSafe(ranges["l"]), "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(normal, F.lit(True))).drop("l", "lang", "low_chars", "high_chars", "high_bytes", "low_entropy")
+    judged = measured.join(ranges, measured["lang"].eqNullSafe(ranges["l"]) & (group == ranges["group"]), "left")
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(normal, F.lit(True))).drop("l", "group", "lang", "low_chars", "high_chars", "high_bytes", "low_entropy")
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
