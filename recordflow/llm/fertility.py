@@ -29,6 +29,9 @@ STRETCH = 256
 #: Documents of one language meet its range in this many groups, so that a
 #: common language is spread over as many tasks.
 GROUPS = 64
+#: Least quartile distances, as ordinary prose of one language has them. Many
+#: variants of one text lie closer together and would narrow the range to themselves.
+LEAST_SPREAD = {"chars_per_token": 0.05, "byte_share": 0.0, "token_entropy": 0.02}
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "chars_per_token double, byte_share double, token_entropy double"
@@ -106,15 +109,15 @@ def measure(docs: DataFrame, vocabulary: str) -> DataFrame:
 def normal_ranges(measured: DataFrame, least: int = 100) -> DataFrame:
     """``(lang, low_chars, high_chars, high_bytes, low_entropy)`` from all
     ``measured`` texts that are no obvious junk: so many quartile distances
-    from the median. Languages with under ``least`` such texts share the range
-    of the whole corpus."""
+    from the median. Copies of a text count once. Languages with under ``least``
+    such texts share the range of the whole corpus."""
 
     def quartiles(name: str) -> Column:
         return F.percentile_approx(name, [0.25, 0.5, 0.75])
 
     def limits(groups: DataFrame) -> list[Column]:
         def away(name: str, times: float) -> Column:
-            return groups[name][1] + times * (groups[name][2] - groups[name][0])
+            return groups[name][1] + times * F.greatest(groups[name][2] - groups[name][0], F.lit(LEAST_SPREAD[name]))
 
         return [
             away("chars_per_token", -4).alias("low_chars"),
@@ -123,10 +126,9 @@ def normal_ranges(measured: DataFrame, least: int = 100) -> DataFrame:
             away("token_entropy", -1.75).alias("low_entropy"),
         ]
 
-    names = ("chars_per_token", "byte_share", "token_entropy")
-    sound = measured.filter(~F.col("base_failed"))
-    overall = sound.agg(*[quartiles(c).alias(c) for c in names])
-    by_language = sound.groupBy("lang").agg(F.count("*").alias("n"), *[quartiles(c).alias(c) for c in names])
+    sound = measured.filter(~F.col("base_failed")).select("lang", "version", *LEAST_SPREAD)
+    overall = sound.dropDuplicates(["version"]).agg(*[quartiles(c).alias(c) for c in LEAST_SPREAD])
+    by_language = sound.dropDuplicates(["lang", "version"]).groupBy("lang").agg(F.count("*").alias("n"), *[quartiles(c).alias(c) for c in LEAST_SPREAD])
     languages = measured.select("lang").distinct()
     own = by_language.select("lang", "n", F.struct(*limits(by_language)).alias("own"))
     joined = languages.join(own.withColumnRenamed("lang", "l"), languages["lang"].eqNullSafe(F.col("l")), "left")

@@ -63,6 +63,16 @@ def test_rules_reject_word_lists_and_keep_prose(spark):
     assert quality_rules(documents(spark, []), vocabulary_path("piece_bpe_32k.model")).count() == 0
 
 
+@pytest.mark.parametrize("variants", [1, 900])
+def test_rules_keep_prose_beside_many_copies_of_one_text(spark, variants):
+    clean = [(i, prose(i, 400).replace("3", "").replace("1", ", ")) for i in range(180)]
+    copied = prose(999, 400).replace("3", "").replace("1", ", ")
+    copies = [(1000 + i, f"{copied} {prose(i % variants, 2)}") for i in range(900)]
+    judged = quality_rules(documents(spark, clean + copies), vocabulary_path("piece_bpe_32k.model"))
+    assert judged.filter("kept and doc_id < 1000").count() >= 170
+    assert judged.filter("kept and doc_id >= 1000").count() == 900
+
+
 def test_votes_find_low_quality_in_held_out_rows(spark, root):
     scored = quality_scores(spark, root)
     labels = spark.read.parquet(f"{root}/labels.parquet")
