@@ -35,10 +35,12 @@ def drop_seen_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents with nearly the same words, keep the one with the smallest
-    id, and one row of it."""
-    first = near_duplicates(docs.select("doc_id", "text")).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(COLUMNS)
+    id, and one row of it. Different texts are all kept, also those that share
+    an id or have none."""
+    same = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("version") == F.col("component_version"))
+    first = near_duplicates(docs.select("doc_id", "text")).filter(same)
+    kept = keep_rows(docs, first.withColumn("kept_version", F.col("version")), "kept_version")
+    return kept.dropDuplicates(["doc_id", "kept_version"]).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

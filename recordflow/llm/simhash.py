@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.tables import staged, table, text_chunks
+from recordflow.llm.tables import keyed_texts, staged, table, text_chunks
 from recordflow.llm.vantage import build, link, route
 from recordflow.operators.components import component_roots
 
@@ -29,7 +29,7 @@ def shingle_hashes(text: bytes, words: int, seed: int) -> list[int]:
 
 
 def fingerprints(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
-    """``(doc_id, print)``: a bit is 1 if it is set in over half of the hashes
+    """``(doc_id, version, print)``: a bit is 1 if it is set in over half of the hashes
     of ``docs(doc_id, text)``. Texts without words get 0."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,9 +41,9 @@ def fingerprints(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
                     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
                     set_bits = np.add.reduce(bits, axis=0, dtype=np.int64)
                     prints[row] = int.from_bytes(np.packbits(2 * set_bits > len(hashes)).tobytes(), "big")
-            yield pa.record_batch([chunk["doc_id"], pa.array(prints.view(np.int64))], names=["doc_id", "print"])
+            yield pa.record_batch([chunk["doc_id"], chunk["version"], pa.array(prints.view(np.int64))], names=["doc_id", "version", "print"])
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(sign, "doc_id bigint, print bigint")
+    return keyed_texts(docs).mapInArrow(sign, "doc_id bigint, version bigint, print bigint")
 
 
 def near_links(prints: DataFrame, near: int, shard_size: int = 20_000) -> DataFrame:
@@ -74,20 +74,23 @@ def near_links(prints: DataFrame, near: int, shard_size: int = 20_000) -> DataFr
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, near: int = 2, seed: int = 42) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of
-    ``docs(doc_id, text)``: its SimHash in hex, and the smallest doc_id
-    that it is linked to by fingerprints at most ``near`` bits apart, itself
-    included. Null and empty texts share the fingerprint zero."""
+    """``(doc_id, version, fingerprint, component_id, component_version)`` for
+    every row of ``docs(doc_id, text)``: its SimHash in hex, and the row with
+    the smallest doc_id that it is linked to by fingerprints at most ``near``
+    bits apart, itself included; rows without an id come last. Null and empty
+    texts share the fingerprint zero."""
     signed = staged(fingerprints(docs, words, seed), "fingerprints")
     # Copies share a fingerprint and meet as one.
-    first = staged(signed.groupBy("print").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version")
+    first = staged(signed.groupBy("print").agg(F.min(row).alias("row")), "distinct-fingerprints")
     groups = component_roots(staged(near_links(first.select("print"), near), "links")).withColumnRenamed("id", "print")
     labelled = first.join(groups, "print", "left").withColumn("label", F.coalesce("component", "print"))
-    smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    classes = labelled.join(smallest, "label").select("print", "component_id")
-    return signed.join(classes, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    smallest = labelled.groupBy("label").agg(F.min("row").alias("first"))
+    classes = labelled.join(smallest, "label").select("print", F.col("first.doc_id").alias("component_id"), F.col("first.version").alias("component_version"))
+    fingerprint = F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint")
+    return signed.join(classes, "print").select("doc_id", "version", fingerprint, "component_id", "component_version")
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicates of each document."""
-    return near_duplicates(table(spark, root, "documents"))
+    return near_duplicates(table(spark, root, "documents")).select("doc_id", "fingerprint", "component_id")
