@@ -1,15 +1,19 @@
 """Pack documents into token sequences of a fixed length, wasting little.
 
 Each task packs its share best-fit: the longest piece first, each into the
-fullest sequence that still has room. Nearly full sequences are done. The rest
-become items themselves and move up a merge tree, where fewer and fewer tasks
-pack them together, until one round has seen all that are left.
+fullest sequence that still has room. No two sequences of a task then fit
+together, so at most one of them is half empty or more. Only these few can still
+join others. They become items themselves and move up a merge tree, where fewer
+and fewer tasks pack them together, along with as many sequences of each size as
+they could fill. All others are done at once, so no task of the tree grows with
+the corpus.
 """
 
 from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -74,16 +78,27 @@ def pack(pieces: DataFrame, capacity: int, slack: int = 0, fan_in: int = 8, item
     """Add ``sequence_id`` and ``offset`` to ``pieces`` of at most ``capacity``.
 
     A sequence with at most ``slack`` unused places is done at once; others are
-    packed again one level up, ``fan_in`` tasks' worth in one.
+    packed again one level up, ``fan_in`` tasks' worth in one. There a task's
+    sequences meet at most one half-empty sequence of each other task, so more
+    of one size than it meets on all levels need not move up.
     """
     spark = pieces.sparkSession
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    item = "level int, task int, number int, size bigint, members binary"
+    item = "level int, task int, number int, size bigint, members binary, open boolean"
+    tasks = max(1, shuffle_partitions(spark), -(-pieces.count() // items_per_task))
+    levels, above = 0, tasks
+    while above > 1:
+        levels, above = levels + 1, -(-above // fan_in)
+    spare = (fan_in - 1) * levels
 
     def rows(level: int, task: int, packed: list[tuple[int, bytes]]) -> pa.Table:
-        columns = [[level] * len(packed), [task] * len(packed), list(range(len(packed))), [s for s, _ in packed], [m for _, m in packed]]
-        types = [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["level", "task", "number", "size", "members"])
+        moving, seen = [], Counter()
+        for size, _ in packed:
+            seen[size] += 1
+            moving.append(size < capacity - slack and seen[size] <= spare)
+        columns = [[level] * len(packed), [task] * len(packed), list(range(len(packed))), [s for s, _ in packed], [m for _, m in packed], moving]
+        types = [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.bool_()]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["level", "task", "number", "size", "members", "open"])
 
     def pack_pieces(group: pa.Table) -> pa.Table:
         members = np.zeros(group.num_rows, MEMBER)
@@ -108,14 +123,13 @@ def pack(pieces: DataFrame, capacity: int, slack: int = 0, fan_in: int = 8, item
                 places = [pa.array(np.full(len(m), number)), pa.array(np.cumsum(m["length"]) - m["length"])]
                 yield pa.record_batch([ids, *rest, *places], names=[*names, "sequence_id", "offset"])
 
-    tasks = max(1, shuffle_partitions(spark), -(-pieces.count() // items_per_task))
     dealt = pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", "start"), F.lit(tasks)).cast("int"))
     items = staged(dealt.groupBy("task").applyInArrow(pack_pieces, item), "packed")
     done = []
     while tasks > 1:
-        done.append(items.filter(F.col("size") >= capacity - slack))
+        done.append(items.filter("not open"))
         tasks = -(-tasks // fan_in)
-        left = items.filter(F.col("size") < capacity - slack).withColumn("parent", (F.col("task") % tasks).cast("int"))
+        left = items.filter("open").withColumn("parent", (F.col("task") % tasks).cast("int"))
         items = staged(left.groupBy("parent").applyInArrow(pack_items, item), "packed")
     sequences = items
     for part in done:

@@ -1,11 +1,11 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from recordflow.llm.packing import best_fit, pack_documents
+from recordflow.llm.packing import PIECES, best_fit, pack, pack_documents
 from recordflow.llm.token_files import read_token_files, write_token_files
 from recordflow.llm.vocabulary import bpe_encoder, vocabulary_path
 from recordflow.llm.wavelet import WaveletMatrix
@@ -69,6 +69,21 @@ def test_packed_sequences_hold_every_piece_once(spark):
     assert pack_documents(documents(spark, []), vocabulary_path("word_bpe_49k.json")).count() == 0
 
 
+@pytest.mark.parametrize("shortest", [1, 129])
+def test_merging_stays_small_and_leaves_no_two_sequences_that_fit_together(spark, shortest):
+    lengths = np.random.default_rng(shortest).choice([*range(shortest, shortest + 3), 200, 230, 250], 6000).tolist()
+    pieces = spark.createDataFrame([(i, 0, 0, n, i) for i, n in enumerate(lengths)], PIECES)
+    rows = pack(pieces, 256, fan_in=3, items_per_task=500).collect()
+    assert sorted((r.doc_id, r.length) for r in rows) == list(enumerate(lengths))
+    sizes, merged = Counter(), Counter()
+    for r in rows:
+        sizes[r.sequence_id] += r.length
+    for sequence in sizes:
+        merged[sequence >> 28] += 1  # the level and the task that made it
+    assert max(sizes.values()) <= 256 < sum(sorted(sizes.values())[:2])
+    assert max(merged.values()) <= 700
+
+
 def test_best_fit_prefers_the_fullest_bin():
     lengths = np.array([6, 4, 7, 3, 5, 5, 10])
     assert sorted(sorted(lengths[b].tolist()) for b in best_fit(lengths, 10)) == [[3, 7], [4, 6], [5, 5], [10]]
