@@ -11,7 +11,7 @@ from recordflow.operators.clean import drop_null_keys, project, uppercase
 from recordflow.operators.ordering import first_by_key
 from recordflow.operators.responses import check_status, classify_bodies, typed_users
 from recordflow.plans.models import ModelFactory
-from recordflow.plans.summaries import summarize_sample
+from recordflow.plans.summaries import summarize, summarize_sample
 from recordflow.schemas import CONTACT_COLUMNS, USER_COLUMNS
 from recordflow.sources.catalog import load_table, read_table
 from recordflow.sources.files import read_parquet, write_parquet
@@ -22,6 +22,24 @@ from recordflow.sources.http import TransportFactory, fetch, urllib_transport
 RUN_WINNER_ORDER = [("requested_at", True, True), ("response_id", True, True), ("position", True, True)]
 
 
+def load_run(spark: SparkSession, responses: DataFrame, run_id: int, base: str, table: str) -> tuple[DataFrame, int]:
+    """Land, clean and publish the customers in the responses of ``run_id``;
+    returns the contacts in ``table`` and how many records were landed."""
+    mine = responses.filter((F.col("run_id") == run_id) & F.col("body").isNotNull())
+    landed = ingest(classify_bodies(mine), f"{base}/landing").filter(F.col("run_id") == run_id)
+    times = mine.select("response_id", "requested_at")
+    users = typed_users(landed, ("response_id", "position")).join(times, "response_id")
+    clean = (
+        first_by_key(drop_null_keys(users, ["id"]), ["id"], RUN_WINNER_ORDER)
+        .transform(uppercase)
+        .transform(lambda d: project(d, USER_COLUMNS))
+    )
+    processed = f"{base}/processed"
+    write_parquet(clean, processed)
+    load_table(read_parquet(spark, processed), table, f"{base}/table")
+    return read_table(spark, table, CONTACT_COLUMNS), landed.count()
+
+
 def run_once(
     spark: SparkSession,
     responses: DataFrame,
@@ -39,20 +57,7 @@ def run_once(
     after a stop repeats only what is missing or stale. Returns one row:
     run_id, n_landed, n_clean, prompt, response.
     """
-    mine = responses.filter((F.col("run_id") == run_id) & F.col("body").isNotNull())
-    landed = ingest(classify_bodies(mine), f"{base}/landing").filter(F.col("run_id") == run_id)
-    times = mine.select("response_id", "requested_at")
-    users = typed_users(landed, ("response_id", "position")).join(times, "response_id")
-    clean = (
-        first_by_key(drop_null_keys(users, ["id"]), ["id"], RUN_WINNER_ORDER)
-        .transform(uppercase)
-        .transform(lambda d: project(d, USER_COLUMNS))
-    )
-    processed = f"{base}/processed"
-    write_parquet(clean, processed)
-    load_table(read_parquet(spark, processed), table, f"{base}/table")
-    published = read_table(spark, table, CONTACT_COLUMNS)
-    n_landed = landed.count()
+    published, n_landed = load_run(spark, responses, run_id, base, table)
     n_clean = published.count()
     summary = summarize_sample(published, model_factory, f"{base}/summary", limit=limit, order_by=["id"])
     return summary.select(
@@ -74,25 +79,35 @@ def run_from_urls(
     transport: TransportFactory = urllib_transport,
     on_error: str = "fail",
     partitions: int | None = None,
-    limit: int = 10,
+    batch_size: int = 10,
 ) -> DataFrame:
-    """Fetch the pages of ``targets(target_id, url)`` and take them through
-    every layer, as ``run_once`` does.
+    """Fetch the pages of ``targets(target_id, url)``, take them through every
+    layer, as ``run_once`` does, and summarise all customers.
 
     Replies are written to ``base/responses`` first, so each page is fetched
     once. With ``on_error="fail"`` a page without a good reply ends the run
-    there, and the layers of earlier runs stay as they are; ``"drop"`` goes on
-    without it.
+    there, and the layers of earlier runs stay as they are; ``"drop"`` sets its
+    reply aside in the quarantine and goes on. Targets may bring the
+    ``response_id`` and ``requested_at`` of their replies, which decide between
+    records of one customer; by default these are the target and the present.
+    Returns one row per prompt of ``batch_size`` customers: run_id, n_landed,
+    n_clean, batch_id, n_records, prompt, response.
     """
-    pages = fetch(targets.select("target_id", "url"), transport=transport, partitions=partitions)
-    replies = pages.select(
-        F.col("target_id").alias("response_id"),
-        "target_id",
+    given = {"response_id": F.col("target_id"), "requested_at": F.current_timestamp()}
+    known = [(F.col(name) if name in targets.columns else value).alias(name) for name, value in given.items()]
+    pages = fetch(targets.select("target_id", "url", *known), transport=transport, partitions=partitions)
+    replies = pages.withColumn("run_id", F.lit(run_id).cast("bigint"))
+    write_parquet(replies, f"{base}/responses")
+    stored = read_parquet(spark, f"{base}/responses")
+    check_status(stored, on_error)
+    published, n_landed = load_run(spark, stored, run_id, base, table)
+    summaries = summarize(published, model_factory, f"{base}/summary", batch_size, on_error="fail")
+    return summaries.select(
         F.lit(run_id).cast("bigint").alias("run_id"),
-        "url",
-        F.current_timestamp().alias("requested_at"),
-        *["status", "elapsed_ms", "body", "error"],
+        F.lit(n_landed).cast("bigint").alias("n_landed"),
+        F.lit(published.count()).cast("bigint").alias("n_clean"),
+        F.col("batch_id").cast("bigint").alias("batch_id"),
+        F.col("n_records").cast("bigint").alias("n_records"),
+        "prompt",
+        "response",
     )
-    write_parquet(replies, f"{base}/responses")
-    stored = check_status(read_parquet(spark, f"{base}/responses"), on_error)
-    return run_once(spark, stored, run_id, base, table, model_factory, limit)
