@@ -53,12 +53,13 @@ def term_counts(column: pa.Array, powers: Powers) -> np.ndarray:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, examples: int) -> DataFrame:
     """``(text, label)`` of at most ``examples`` rows per label, the ones whose
-    text hashes lowest. Rows without text or label are left out, and repeated
-    rows count once. Ids and hashes are shuffled, texts are not: the choice,
+    text hashes lowest. Rows without text or label are left out, and copies of
+    a text count once per label. Ids and hashes are shuffled, texts are not: the choice,
     which is bounded, is sent to them."""
     texts = keyed_texts(docs).filter(F.length("text") > 0)
     known = labels.filter(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int").alias("label"))
-    keys = texts.select("doc_id", "version").join(known, "doc_id").distinct()
+    keys = texts.select("doc_id", "version").join(known, "doc_id").groupBy("version", "label").agg(F.min("doc_id").alias("doc_id"))
+    keys = keys.select("doc_id", "version", "label")
     lowest = [keys.filter(F.col("label") == v).orderBy("version", "doc_id").limit(examples) for v in (0, 1)]
     chosen = staged(lowest[0].union(lowest[1]), "labelled-sample")
     return texts.join(F.broadcast(chosen), ["doc_id", "version"]).dropDuplicates(["doc_id", "version", "label"]).select("text", "label")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recordflow.llm.fertility import quality_rules
 from recordflow.llm.inner_product import top_products
 from recordflow.llm.mixing import mix, source_targets
-from recordflow.llm.neighbour_vote import fit, quality_scores, score
+from recordflow.llm.neighbour_vote import fit, labelled_sample, quality_scores, score
 from recordflow.llm.vocabulary import vocabulary_path
 from tests.llm.corpus import documents, prose
 
@@ -81,6 +81,12 @@ def test_votes_find_low_quality_in_held_out_rows(spark, root):
     assert scored.filter("score is null or score < 0 or score > 1").count() == 0
 
 
+def test_labelled_sample_holds_different_texts(spark):
+    docs = documents(spark, [(i, prose(i % 6, 20)) for i in range(30)])
+    labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id bigint, label int")
+    assert {r.text for r in labelled_sample(docs, labels, 6).collect()} == {prose(i, 20) for i in range(6)}
+
+
 def test_scores_without_examples_or_text_are_one_half(spark):
     docs = documents(spark, [(1, None), (2, ""), (3, "some text")])
     model = fit(spark.createDataFrame([], "doc_id bigint, text string"), spark.createDataFrame([], "doc_id bigint, label int"))
