@@ -37,19 +37,23 @@ class PieceCache:
 
     ``encode_pieces`` turns a list of strings into lists of ids. With ``marks``,
     a full stop or comma after a letter is encoded apart. At most ``capacity``
-    pieces are kept, none longer than ``longest`` characters; a full cache
-    starts anew.
+    pieces are kept, none longer than ``longest`` characters. A full cache drops
+    those that occurred in one call only: most pieces of a corpus never return.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[Sequence[int]]], pattern: re.Pattern, marks: bool = False, capacity: int = 1_000_000, longest: int = 64):
         self.encode_pieces, self.pattern, self.marks, self.capacity, self.longest = encode_pieces, pattern, marks, capacity, longest
         self.known: dict[str, bytes] = {}
+        self.again: set[str] = set()
 
     def _fill(self, pieces: set[str]) -> dict[str, bytes]:
         """Encode what is missing; returns the pieces too long to keep."""
         missing = pieces.difference(self.known)
+        self.again |= pieces - missing
         if len(self.known) + len(missing) > self.capacity:
-            self.known, missing = {}, pieces
+            self.again = self.again & pieces if len(self.again) > self.capacity // 2 else self.again
+            self.known = {p: self.known[p] for p in self.again if p in self.known}
+            missing = pieces.difference(self.known)
         ended = {p for p in missing if self.marks and p[-1] in MARKS and p[-2:-1].isalpha()}
         whole = list((missing - ended).union({p[:-1] for p in ended}, MARKS if ended else ()).difference(self.known))
         for start in range(0, len(whole), 4096):
@@ -71,24 +75,25 @@ class PieceCache:
         return [np.frombuffer(b"".join(map(look, pieces)), "<u4") for pieces in found]
 
 
-def byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, str]:
     """How byte-level vocabularies write bytes: printable ones of Latin-1 as
     they are, the others as the characters from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
-    return {b: 256 + i for i, b in enumerate(others)}
+    return {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 @lru_cache(maxsize=1)
-def bpe_encoder(path: str) -> PieceCache:
+def bpe_encoder(path: str, plain: bool = False) -> PieceCache:
     """Encoder for a byte-level BPE file of the ``tokenizers`` library whose
-    splits never join a non-space character with white space after it. Strings
-    of special tokens count as ordinary text. Tasks in one process share it."""
+    splits never join a non-space character with white space after it. A special
+    token's string in a text gives that token, as in the library, unless
+    ``plain`` makes it ordinary text. Tasks in one process share the encoder."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     model, normalizer, letters = tokenizer.model, tokenizer.normalizer, byte_letters()
 
     def encode(pieces: list[str]) -> list[Sequence[int]]:
@@ -98,7 +103,9 @@ def bpe_encoder(path: str) -> PieceCache:
         texts = normalizer.normalize_str(" ".join(pieces)).split(" ") if normalizer else pieces
         for piece, text in zip(pieces, texts, strict=True):
             if (text[1:] if text[0] == " " and not normalizer else text).isalpha():
-                done[piece] = [t.id for t in model.tokenize(text.encode().decode("latin-1").translate(letters))]
+                # Of ASCII, only the space before a word is written differently.
+                plain = text.replace(" ", letters[32]) if text.isascii() else text.encode().decode("latin-1").translate(letters)
+                done[piece] = [t.id for t in model.tokenize(plain)]
         rest = [p for p in pieces if p not in done]
         done.update(zip(rest, (e.ids for e in tokenizer.encode_batch(rest, add_special_tokens=False)), strict=True))
         return [done[p] for p in pieces]

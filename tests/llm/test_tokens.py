@@ -16,7 +16,6 @@ ODD = ["a  b\x1cc   x\x85\n\n d", "  lead", " trail  ", "İstanbul ΣΑΣ. don't
 
 def encoder(name):
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
