@@ -151,19 +151,26 @@ class ByteMerges:
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         """Ids of stretches of text that no token crosses."""
-        cut = [[p] if p[p[0] == " " :].isalpha() else SPLIT.findall(p) for p in pieces]
-        wanted = {part: part.encode() for parts in cut for part in parts}
-        ids = {part: [self.ranks[data]] for part, data in wanted.items() if data in self.ranks}
-        rest = [part for part in wanted if part not in ids]
-        sizes = np.fromiter((len(wanted[p]) for p in rest), np.int64, len(rest))
+        ids: dict[str, list[int]] = {}
+        cut, rest = {}, {}
+        for piece in pieces:
+            # Letters alone, with or without a space before them, are one part.
+            parts = (piece,) if piece[piece[0] == " " :].isalpha() else cut.setdefault(piece, SPLIT.findall(piece))
+            for part in parts:
+                data = part.encode()
+                if (rank := self.ranks.get(data)) is not None:
+                    ids[part] = [rank]
+                else:
+                    rest[part] = data
+        names, sizes = list(rest), np.fromiter(map(len, rest.values()), np.int64, len(rest))
         width = np.searchsorted(WIDTHS, sizes)
         for w in np.unique(width).tolist():
-            group = [rest[i] for i in np.flatnonzero(width == w)]
+            group = [names[i] for i in np.flatnonzero(width == w).tolist()]
             if w == len(WIDTHS):
-                ids.update((part, self.merge_long(wanted[part])) for part in group)
+                ids.update((part, self.merge_long(rest[part])) for part in group)
             else:
-                ids.update(zip(group, self.merge_rows([wanted[part] for part in group]), strict=True))
-        return [ids[parts[0]] if len(parts) == 1 else [i for part in parts for i in ids[part]] for parts in cut]
+                ids.update(zip(group, self.merge_rows([rest[part] for part in group]), strict=True))
+        return [[i for part in cut[p] for i in ids[part]] if p in cut else ids[p] for p in pieces]
 
 
 @lru_cache(maxsize=1)
@@ -201,7 +208,9 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = token_bytes(ranks).__getitem__
         for batch in batches:
-            texts = [b"".join(map(token, ids)) for ids in batch["ids"].to_pylist()]
+            lists = batch["ids"]
+            ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
+            texts = [b"".join(map(token, ids[start:end].tolist())) for start, end in zip(ends, ends[1:])]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     encoded = encoded.select("doc_id", "ids")

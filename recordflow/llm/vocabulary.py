@@ -46,7 +46,7 @@ class PieceCache:
         self.known: dict[str, bytes] = {}
         self.again: set[str] = set()
 
-    def _fill(self, pieces: set[str]) -> dict[str, bytes]:
+    def _fill(self, pieces: set[str]) -> list[str]:
         """Encode what is missing; returns the pieces too long to keep."""
         missing = pieces.difference(self.known)
         self.again |= pieces - missing
@@ -54,15 +54,14 @@ class PieceCache:
             self.again = self.again & pieces if len(self.again) > self.capacity // 2 else self.again
             self.known = {p: self.known[p] for p in self.again if p in self.known}
             missing = pieces.difference(self.known)
-        ended = {p for p in missing if self.marks and p[-1] in MARKS and p[-2:-1].isalpha()}
+        ended = {p for p in missing if p[-1] in MARKS and p[-2:-1].isalpha()} if self.marks else set()
         whole = list((missing - ended).union({p[:-1] for p in ended}, MARKS if ended else ()).difference(self.known))
-        for start in range(0, len(whole), 4096):
-            part = whole[start : start + 4096]
-            self.known.update(zip(part, (array("I", ids).tobytes() for ids in self.encode_pieces(part)), strict=True))
+        for start in range(0, len(whole), 16384):
+            part = whole[start : start + 16384]
+            self.known.update(zip(part, [array("I", ids).tobytes() for ids in self.encode_pieces(part)], strict=True))
         for piece in ended:
             self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
-        long = [p for p in {*whole, *ended} if len(p) > self.longest]
-        return {p: self.known.pop(p) for p in long}
+        return [p for p in {*whole, *ended} if len(p) > self.longest]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers."""
@@ -71,8 +70,11 @@ class PieceCache:
     def encode_pieces_of(self, found: list[list[str]]) -> list[np.ndarray]:
         """Ids of texts that are already cut into pieces."""
         long = self._fill(set(chain.from_iterable(found)))
-        look = {**self.known, **long}.__getitem__ if long else self.known.__getitem__
-        return [np.frombuffer(b"".join(map(look, pieces)), "<u4") for pieces in found]
+        look = self.known.__getitem__
+        ids = [np.frombuffer(b"".join(map(look, pieces)), "<u4") for pieces in found]
+        for piece in long:
+            del self.known[piece]
+        return ids
 
 
 def byte_letters() -> dict[int, str]:
