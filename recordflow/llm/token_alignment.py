@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.hashing import text_bytes
+from recordflow.llm.hashing import Powers, Spans, text_bytes
 from recordflow.llm.tables import staged, table, text_chunks
 from recordflow.llm.vocabulary import PieceCache, bpe_encoder, byte_letters, vocabulary_path
 
@@ -71,50 +71,109 @@ def piece_bytes(path: str) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in pieces]
 
 
+class Tokens:
+    """The bytes of a vocabulary's tokens, end to end."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.tokens = tokens
+        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def give_back(self, ids: list[np.ndarray], texts: list[bytes]) -> np.ndarray:
+        """Whether the ids of each text stand for exactly its bytes."""
+        joined, text = np.concatenate(ids), np.frombuffer(b"".join(texts), np.uint8)
+        sizes, lengths = self.sizes[joined], np.fromiter(map(len, texts), np.int64, len(texts))
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        same = np.diff(ends[np.cumsum([0, *map(len, ids)])]) == lengths
+        if not same.all():
+            return np.array([b"".join(map(self.tokens.__getitem__, i.tolist())) == t for i, t in zip(ids, texts, strict=True)])
+        at = np.arange(len(text)) + np.repeat(self.starts[joined] - ends[:-1], sizes)
+        same[np.searchsorted(np.cumsum(lengths), np.flatnonzero(self.data[at] != text), side="right")] = False
+        return same
+
+
 class Windows:
     """The alignments of the windows seen so far, numbered in order.
 
     ``pairs`` numbers the linked pairs of ids. From ``starts[w]`` on, ``places``
-    and ``times`` list the pairs of window ``w`` and how often each is linked.
+    and ``times`` list the links of window ``w``.
     """
 
-    def __init__(self, a_sizes: np.ndarray, b_sizes: np.ndarray):
-        self.sizes = a_sizes, b_sizes
-        self.numbers: dict[tuple[bytes, bytes], int] = {}
+    def __init__(self, bpe: str, pieces: str):
+        self.vocabularies = Tokens(bpe_bytes(bpe)), Tokens(piece_bytes(pieces))
+        self.sizes = [v.sizes.tolist() for v in self.vocabularies]
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[bytes, int] = {}
         self.groups: list[str] = []
         self.pairs: dict[int, int] = {}
-        self.starts, self.places, self.times = array("q", [0]), array("q"), array("q")
-
-    def align(self, a: bytes, b: bytes) -> int:
-        """Cut one window into the groups between shared ends; returns its number."""
-        ids = [np.frombuffer(x, "<u4") for x in (a, b)]
-        ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids, strict=True)]
-        shared = np.intersect1d(*ends, assume_unique=True)
-        (a_cuts, b_cuts), links, texts = [np.searchsorted(e, shared) + 1 for e in ends], Counter(), []
-        a_ids, b_ids, i, k = ids[0].tolist(), ids[1].tolist(), 0, 0
-        for j, m in zip(a_cuts.tolist(), b_cuts.tolist(), strict=True):
-            left, right = a_ids[i:j], b_ids[k:m]
-            texts.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            if len(left) == len(right) == 1:
-                links[left[0] << 32 | right[0]] += 1
-            else:
-                others = Counter(right).items()
-                for x, n in Counter(left).items():
-                    for y, times in others:
-                        links[x << 32 | y] += n * times
-            i, k = j, m
-        self.places.extend(self.pairs.setdefault(pair, len(self.pairs)) for pair in links)
-        self.times.extend(links.values())
-        self.starts.append(len(self.places))
-        self.groups.append(";".join(texts))
-        self.numbers[a, b] = number = len(self.groups) - 1
-        return number
+        self.starts, self.places, self.times = array("q", [0]), array("I"), array("q")
+
+    def number(self, a: bytes, b: bytes) -> int:
+        """The number of the window with these ids, aligned if it is new."""
+        key = b"%d %b%b" % (len(a), a, b)
+        found = self.numbers.get(key)
+        if found is None:
+            found = self.numbers[key] = len(self.groups)
+            self.groups.append(self.align(array("I", a), array("I", b)))
+            self.starts.append(len(self.places))
+        return found
+
+    def align(self, a: array, b: array) -> str:
+        """Cut a window into the groups between shared ends, and note its links."""
+        (a_size, b_size), place, pairs = self.sizes, self.pairs.setdefault, self.pairs
+        texts, places, left, right, a_end, b_end, at = [], [], [], [], 0, 0, 0
+        for x in a:
+            left.append(x)
+            a_end += a_size[x]
+            while b_end < a_end:
+                y = b[at]
+                at += 1
+                right.append(y)
+                b_end += b_size[y]
+            if a_end == b_end:
+                if len(left) * len(right) == 1:
+                    texts.append(f"{x}|{y}")
+                    places.append(place(x << 32 | y, len(pairs)))
+                else:
+                    texts.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+                    if len(left) * len(right) <= 64:
+                        places += [place(i << 32 | j, len(pairs)) for i in left for j in right]
+                    else:  # long groups repeat their ids
+                        links = {i << 32 | j: n * m for i, n in Counter(left).items() for j, m in Counter(right).items()}
+                        self.places.extend(place(pair, len(pairs)) for pair in links)
+                        self.times.extend(links.values())
+                left, right = [], []
+        self.places.extend(places)
+        self.times.extend([1] * len(places))
+        return ";".join(texts)
+
+    def number_all(self, ids: list[np.ndarray], cuts: list[np.ndarray]) -> np.ndarray:
+        """Numbers of the windows between ``cuts``, which are given for each
+        vocabulary. Hashes find repeated windows, whose ids are then compared."""
+        starts, stops = [np.append(0, c[:-1]) for c in cuts], cuts
+        powers = Powers()
+        keys = [Spans(i.astype(np.uint64) + np.uint64(1), powers)(s, e) for i, s, e in zip(ids, starts, stops, strict=True)]
+        _, first, of = np.unique(keys[0] ^ (keys[1] * np.uint64(3)), return_index=True, return_inverse=True)
+        like = first[of]
+        for i, s, e in zip(ids, starts, stops, strict=True):
+            sizes = e - s
+            like = np.where(sizes == sizes[like], like, np.arange(len(like)))
+            differs = i != i[np.minimum(np.arange(len(i)) + np.repeat(s[like] - s, sizes), len(i) - 1)]
+            odd = np.repeat(np.arange(len(like)), sizes)[differs]
+            like[odd] = odd
+        wanted, of = np.unique(like, return_inverse=True)
+        a, b = (i.tobytes() for i in ids)
+        bounds = [(x[wanted] * 4).tolist() for x in (starts[0], stops[0], starts[1], stops[1])]
+        return np.array([self.number(a[i:j], b[k:m]) for i, j, k, m in zip(*bounds, strict=True)], np.int64)[of]
 
     def per_document(self, windows: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document, pair and times linked for the windows of some documents,
         in order of the first two and each combination once."""
         seen, often = np.unique(documents << 32 | windows, return_counts=True)
-        starts, places, times = (np.array(x, np.int64) for x in (self.starts, self.places, self.times))
+        starts, places, times = (np.frombuffer(x, t) for x, t in ((self.starts, np.int64), (self.places, np.uint32), (self.times, np.int64)))
         window = seen & 0xFFFFFFFF
         sizes = starts[window + 1] - starts[window]
         at = np.arange(sizes.sum()) + np.repeat(starts[window] - np.cumsum(sizes) + sizes, sizes)
@@ -125,21 +184,26 @@ class Windows:
         return keys[first] >> 32, keys[first] & 0xFFFFFFFF, np.add.reduceat(weights, first) if len(first) else weights
 
 
-def align_texts(docs: DataFrame, bpe: str, pieces: str, block_bytes: int = 32 << 20) -> DataFrame:
+@lru_cache(maxsize=1)
+def known_windows(bpe: str, pieces: str) -> Windows:
+    """The windows that the tasks of one process share."""
+    return Windows(bpe, pieces)
+
+
+def align_texts(docs: DataFrame, bpe: str, pieces: str, block_bytes: int = 32 << 20, most_windows: int = 300_000) -> DataFrame:
     """The rows of ``docs(doc_id, text)`` with their groups and linked pairs.
 
     ``pairs`` and ``times`` refer to the pairs that a block's last row, which is
     no document, lists as ``names`` with the documents that link them as
-    ``holders``. A block holds about ``block_bytes`` of text.
+    ``holders``. A block holds about ``block_bytes`` of text. After a
+    block, a memory of over ``most_windows`` windows starts anew.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = bpe_encoder(bpe, plain=True), piece_encoder(pieces)
-        tokens = bpe_bytes(bpe), piece_bytes(pieces)
-        sizes = [np.fromiter(map(len, t), np.int64, len(t)) for t in tokens]
+        encoders, windows = (bpe_encoder(bpe, plain=True), piece_encoder(pieces)), known_windows(bpe, pieces)
         names = [column.split()[0] for column in DOCUMENT.split(", ")]
         types = [pa.int64()] * 6 + [pa.string()] + [pa.binary()] * 4
-        block, size, windows, holders = TaskContext.get().partitionId() << 32, 0, Windows(*sizes), np.zeros(0, np.int64)
+        block, size, holders = TaskContext.get().partitionId() << 32, 0, np.zeros(0, np.int64)
 
         def finished() -> pa.RecordBatch:
             row = [block, *[None] * 8, np.fromiter(windows.pairs, np.int64, len(windows.pairs)).tobytes(), holders.tobytes()]
@@ -150,30 +214,33 @@ def align_texts(docs: DataFrame, bpe: str, pieces: str, block_bytes: int = 32 <<
             ids = [encoder.encode(texts) for encoder in encoders]
             data = [t.encode() for t in texts]
             # A text that either vocabulary cannot give back has no tokens.
-            whole = [all(b"".join(map(t.__getitem__, i[d].tolist())) == text for i, t in zip(ids, tokens, strict=True)) for d, text in enumerate(data)]
+            whole = np.logical_and(*[v.give_back(i, data) for v, i in zip(windows.vocabularies, ids, strict=True)])
             ids = [[x if ok else x[:0] for x, ok in zip(i, whole, strict=True)] for i in ids]
-            data = [text if ok else b"" for text, ok in zip(data, whole, strict=True)]
-            rows, n_texts = aligned_rows(ids, data, sizes, windows)
-            holders = np.append(holders, np.zeros(len(windows.pairs) - len(holders), np.int64))
-            holders += np.bincount(np.concatenate([np.frombuffer(r[5], "<u4") for r in rows]), minlength=len(holders)) if n_texts else 0
+            rows = aligned_rows(ids, [text if ok else b"" for text, ok in zip(data, whole, strict=True)], windows)
+            linked = np.concatenate([np.frombuffer(r[5], "<u4") for r in rows])
+            holders = np.pad(holders, (0, len(windows.pairs) - len(holders))) + np.bincount(linked, minlength=len(windows.pairs))
             columns = [[block] * len(rows), chunk["doc_id"], *zip(*rows, strict=True), [None] * len(rows), [None] * len(rows)]
             yield pa.record_batch([pa.array(c, t) if not isinstance(c, pa.Array) else c for c, t in zip(columns, types, strict=True)], names=names)
             size += sum(map(len, data))
             if size >= block_bytes:
                 yield finished()
-                block, size, windows, holders = block + 1, 0, Windows(*sizes), np.zeros(0, np.int64)
+                block, size, holders = block + 1, 0, np.zeros(0, np.int64)
+            if not size and len(windows.groups) > most_windows:
+                windows.clear()
         yield finished()
+        if len(windows.groups) > most_windows:
+            windows.clear()
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(align, DOCUMENT)
 
 
-def aligned_rows(ids: list[list[np.ndarray]], data: list[bytes], sizes: list[np.ndarray], windows: Windows) -> tuple[list[tuple], int]:
+def aligned_rows(ids: list[list[np.ndarray]], data: list[bytes], windows: Windows) -> list[tuple]:
     """``(n_a, n_b, n_groups, n_links, groups, pairs, times)`` of each text."""
     text, bounds = text_bytes(pa.array(data, pa.binary()))
     counts = [np.fromiter(map(len, i), np.int64, len(i)) for i in ids]
-    joined = [np.concatenate([*i, np.zeros(0, np.uint32)]).astype("<u4") for i in ids]
-    ends = [np.cumsum(size[i]) for size, i in zip(sizes, joined, strict=True)]
+    joined = [np.concatenate(i).astype("<u4") for i in ids]
+    ends = [np.cumsum(v.sizes[i]) for v, i in zip(windows.vocabularies, joined, strict=True)]
     is_end = np.zeros((2, len(text) + 1), bool)
     for flags, e in zip(is_end, ends, strict=True):
         flags[e] = True
@@ -183,26 +250,18 @@ def aligned_rows(ids: list[list[np.ndarray]], data: list[bytes], sizes: list[np.
     cut[: len(text)] &= text == 32
     cut[bounds[1:]] = shared[bounds[1:]]
     cuts = np.flatnonzero(cut)
-    (a_cuts, b_cuts), (a, b) = [((np.searchsorted(e, cuts) + 1) * 4).tolist() for e in ends], [i.tobytes() for i in joined]
-    number, found, i, k = windows.numbers.get, [], 0, 0
-    for j, m in zip(a_cuts, b_cuts, strict=True):
-        x, y = a[i:j], b[k:m]
-        at = number((x, y))
-        found.append(windows.align(x, y) if at is None else at)
-        i, k = j, m
+    found = windows.number_all(joined, [np.searchsorted(e, cuts) + 1 for e in ends]) if len(cuts) else cuts
     last = np.searchsorted(cuts, bounds[1:], side="right")
     groups = np.cumsum(shared)[bounds]
-    document = np.repeat(np.arange(len(data)), np.diff(last, prepend=0))
-    of, pair, times = windows.per_document(np.array(found, np.int64), document)
+    of, pair, times = windows.per_document(found, np.repeat(np.arange(len(data)), np.diff(last, prepend=0)))
     n_links = np.zeros(len(data), np.int64)
     np.add.at(n_links, of, times)
     edges = np.searchsorted(of, np.arange(len(data) + 1)).tolist()
-    pair, times, text_of = pair.astype("<u4"), times.astype("<i8"), windows.groups.__getitem__
-    rows = [
+    pair, times, found, text_of = pair.astype("<u4"), times.astype("<i8"), found.tolist(), windows.groups.__getitem__
+    return [
         (n_a, n_b, n_groups, n, ";".join(map(text_of, found[w:v])), pair[s:e].tobytes(), times[s:e].tobytes())
         for n_a, n_b, n_groups, n, w, v, s, e in zip(*(c.tolist() for c in counts), np.diff(groups).tolist(), n_links.tolist(), [0, *last[:-1].tolist()], last.tolist(), edges, edges[1:])
     ]
-    return rows, len(data)
 
 
 def aligned_tokens(docs: DataFrame, bpe: str, pieces: str, groups: Column | None = None) -> DataFrame:
@@ -225,8 +284,9 @@ def aligned_tokens(docs: DataFrame, bpe: str, pieces: str, groups: Column | None
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, names, holders in zip(*(batch[c].to_pylist() for c in ("block", "names", "holders")), strict=True):
-                pairs = np.frombuffer(names, np.int64)
-                columns = [np.full(len(pairs), block), np.arange(len(pairs)), pairs, np.frombuffer(holders, np.int64)]
+                n = np.frombuffer(holders, np.int64)
+                place = np.flatnonzero(n)
+                columns = [np.full(len(place), block), place, np.frombuffer(names, np.int64)[place], n[place]]
                 yield pa.record_batch([pa.array(c) for c in columns], names=["block", "place", "pair", "n"])
 
     per_block = rows.filter("names is not null").select("block", "names", "holders").mapInArrow(listed, "block bigint, place bigint, pair bigint, n bigint")
@@ -236,8 +296,8 @@ def aligned_tokens(docs: DataFrame, bpe: str, pieces: str, groups: Column | None
     back = per_block.join(judged, "pair").select("block", "place", "count", "is_best")
 
     def sum_up(documents: pa.Table, listed: pa.Table) -> pa.Table:
-        count, is_best = np.zeros(listed.num_rows, np.int64), np.zeros(listed.num_rows, np.int64)
         place = listed["place"].to_numpy()
+        count, is_best = np.zeros((2, int(place.max(initial=-1)) + 1), np.int64)
         count[place], is_best[place] = listed["count"].to_numpy(), listed["is_best"].to_numpy()
         sums = []
         for pairs, times in zip(documents["pairs"].to_pylist(), documents["times"].to_pylist(), strict=True):

@@ -9,7 +9,7 @@ from recordflow.llm.token_alignment import aligned_tokens, alignment_digests, bp
 from recordflow.llm.vocabulary import vocabulary_path
 from tests.llm.corpus import documents, texts
 
-ODD = ["a ", "  ", "\n", "a\n b\n\nc", " x", "x▁y", "日本語 <s> <|endoftext|> 🙂　é", "\x00 tab\tand\r\nlines ", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa bbb"]
+ODD = ["a ", "\x01" * 40 + "zq" * 50 + "é" * 30, "  ", "\n", "a\n b\n\nc", " x", "x▁y", "日本語 <s> <|endoftext|> 🙂　é", "\x00 tab\tand\r\nlines ", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa bbb"]
 
 
 @pytest.fixture(scope="module")
