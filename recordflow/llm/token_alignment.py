@@ -29,6 +29,8 @@ from recordflow.llm.vocabulary import PieceCache, bpe_encoder, byte_letters, voc
 
 DOCUMENT = "block bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, pairs binary, times binary, names binary, holders binary"
 SPACE_MARK = "▁"
+#: Pieces that a task keeps for each tokenizer, beside the windows.
+KNOWN_PIECES = 500_000
 #: No piece reaches over the start of a run of spaces or of a new line.
 PIECES = re.compile(r" +[^ \n]*|\n+[^ \n]*")
 
@@ -47,7 +49,7 @@ def piece_encoder(path: str) -> PieceCache:
         found = model.encode([p.removeprefix(" ") for p in pieces], num_threads=1)
         return [ids[1:] if p[0] == "\n" else ids or [space] for p, ids in zip(pieces, found, strict=True)]
 
-    return PieceCache(encode, PIECES)
+    return PieceCache(encode, PIECES, capacity=KNOWN_PIECES)
 
 
 @lru_cache(maxsize=1)
@@ -190,17 +192,17 @@ def known_windows(bpe: str, pieces: str) -> Windows:
     return Windows(bpe, pieces)
 
 
-def align_texts(docs: DataFrame, bpe: str, pieces: str, block_bytes: int = 32 << 20, most_windows: int = 300_000) -> DataFrame:
+def align_texts(docs: DataFrame, bpe: str, pieces: str, block_bytes: int = 32 << 20, most_windows: int = 400_000) -> DataFrame:
     """The rows of ``docs(doc_id, text)`` with their groups and linked pairs.
 
     ``pairs`` and ``times`` refer to the pairs that a block's last row, which is
     no document, lists as ``names`` with the documents that link them as
-    ``holders``. A block holds about ``block_bytes`` of text. After a
-    block, a memory of over ``most_windows`` windows starts anew.
+    ``holders``. A block ends after about ``block_bytes`` of text, or when
+    its task knows over ``most_windows`` windows, which it then forgets.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders, windows = (bpe_encoder(bpe, plain=True), piece_encoder(pieces)), known_windows(bpe, pieces)
+        encoders, windows = (bpe_encoder(bpe, plain=True, capacity=KNOWN_PIECES), piece_encoder(pieces)), known_windows(bpe, pieces)
         names = [column.split()[0] for column in DOCUMENT.split(", ")]
         types = [pa.int64()] * 6 + [pa.string()] + [pa.binary()] * 4
         block, size, holders = TaskContext.get().partitionId() << 32, 0, np.zeros(0, np.int64)
@@ -222,14 +224,12 @@ def align_texts(docs: DataFrame, bpe: str, pieces: str, block_bytes: int = 32 <<
             columns = [[block] * len(rows), chunk["doc_id"], *zip(*rows, strict=True), [None] * len(rows), [None] * len(rows)]
             yield pa.record_batch([pa.array(c, t) if not isinstance(c, pa.Array) else c for c, t in zip(columns, types, strict=True)], names=names)
             size += sum(map(len, data))
-            if size >= block_bytes:
+            if size >= block_bytes or len(windows.groups) > most_windows:
                 yield finished()
                 block, size, holders = block + 1, 0, np.zeros(0, np.int64)
-            if not size and len(windows.groups) > most_windows:
-                windows.clear()
+                if len(windows.groups) > most_windows:
+                    windows.clear()
         yield finished()
-        if len(windows.groups) > most_windows:
-            windows.clear()
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(align, DOCUMENT)

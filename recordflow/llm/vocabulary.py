@@ -86,7 +86,7 @@ def byte_letters() -> dict[int, str]:
 
 
 @lru_cache(maxsize=1)
-def bpe_encoder(path: str, plain: bool = False) -> PieceCache:
+def bpe_encoder(path: str, plain: bool = False, capacity: int = 1_000_000) -> PieceCache:
     """Encoder for a byte-level BPE file of the ``tokenizers`` library whose
     splits never join a non-space character with white space after it. A special
     token's string in a text gives that token, as in the library, unless
@@ -112,4 +112,4 @@ def bpe_encoder(path: str, plain: bool = False) -> PieceCache:
         done.update(zip(rest, (e.ids for e in tokenizer.encode_batch(rest, add_special_tokens=False)), strict=True))
         return [done[p] for p in pieces]
 
-    return PieceCache(encode, WORDS if normalizer else STRETCH, marks=True)
+    return PieceCache(encode, WORDS if normalizer else STRETCH, marks=True, capacity=capacity)
