@@ -1,6 +1,9 @@
 """HTTP fetch with a stand-in transport (the urls are made up for the test)."""
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from recordflow.operators.responses import check_status
 from recordflow.plans.models import dry_run_model
@@ -48,3 +51,58 @@ def test_run_from_urls_reaches_the_summary_or_leaves_layers_alone(spark, tmp_pat
     assert read_table(spark, "recordflow_test_db.from_urls").count() == 1
     assert not (tmp_path / "landing" / "raw" / "run_id=6").exists()
     assert run_from_urls(spark, pages, 6, *where, on_error="drop").first().n_landed == 1
+
+
+def slow_transport():
+    """Answers after 0.2 s with the time, thread and task of the call."""
+    import os
+    import threading
+
+    def get(url, timeout):
+        start = time.time()
+        time.sleep(0.2)
+        return 200, f"{start} {time.time()} {threading.get_ident()} {os.getpid()}"
+
+    return get
+
+
+def test_requests_run_in_parallel_within_the_limit_of_a_host(spark):
+    urls = spark.range(48).select(F.concat(F.lit("https://"), F.when(F.col("id") < 40, "a").otherwise("b"), F.lit(".test/"), "id").alias("url"))
+    rows = fetch(urls, transport=slow_transport, partitions=4, per_host=8).collect()
+    assert len({r.url for r in rows}) == 48
+    calls = [(r.url[8], *map(float, r.body.split()[:2])) for r in rows]
+    most = {host: max(sum(h == host and s <= at < e for h, s, e in calls) for h, at, _ in calls if h == host) for host in "ab"}
+    assert 4 < most["a"] <= 8 and most["b"] <= 8
+    assert len({r.body.split()[3] for r in rows}) > 1 and len({r.body.split()[2] for r in rows}) > 4
+
+
+def test_a_passing_fault_is_asked_again(spark):
+    def failing_transport():
+        asked = {}
+
+        def get(url, timeout):
+            asked[url] = asked.get(url, 0) + 1
+            if url.endswith("gone"):
+                return 404, None
+            if url.endswith("reset"):
+                return None, None, "connection reset"
+            return (200, "ok") if asked[url] == 3 else (503, "busy")
+
+        return get
+
+    urls = spark.createDataFrame([("https://h.test/busy",), ("https://h.test/gone",), ("https://h.test/reset",)], "url string")
+    rows = fetch(urls, transport=failing_transport, tries=4, wait=0.01).collect()
+    got = {r.url.rsplit("/", 1)[1]: (r.n_requests, r.status, r.body, r.error) for r in rows}
+    assert got == {"busy": (3, 200, "ok", None), "gone": (1, 404, None, None), "reset": (4, None, None, "connection reset")}
+
+
+def test_large_bodies_leave_the_task_in_small_batches(spark):
+    import pyarrow as pa
+
+    from recordflow.sources.calls import add_results, in_order
+
+    batch = pa.record_batch({"id": list(range(300))})
+    results = in_order(lambda i: ("x" * (4 << 20) if i < 3 else "x",), ((i,) for i in range(300)), 4)
+    parts = list(add_results(batch, results, pa.schema([("body", pa.string())])))
+    assert [p.num_rows for p in parts][:2] == [3, 64] and sum(p.num_rows for p in parts) == 300
+    assert pa.Table.from_batches(parts)["id"].to_pylist() == list(range(300))
