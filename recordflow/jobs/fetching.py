@@ -82,6 +82,11 @@ def ingest(checked: DataFrame, out: str) -> DataFrame:
     bad = checked.filter(F.col("reason").isNotNull()).select("response_id", "target_id", "run_id", "status", "error", "reason")
     replace_runs(bad, runs, f"{out}/quarantine", "parquet")
     replace_runs(element_rows(checked), runs, f"{out}/raw", "json")
+    return read_landed(spark, out)
+
+
+def read_landed(spark: SparkSession, out: str) -> DataFrame:
+    """The records that ``ingest`` landed under ``out``."""
     schema = T.StructType(
         [
             T.StructField("response_id", T.LongType()),

@@ -27,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def mark_path(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``, a mark that ``path_exists`` finds."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.getFileStatus(p).isDirectory())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.responses import check_status
 from recordflow.plans.models import dry_run_model
-from recordflow.plans.run import run_from_urls
+from recordflow.plans.run import STAGES, run_from_urls, stage_rows
 from recordflow.sources.catalog import read_table
 from recordflow.sources.http import fetch
 
@@ -106,3 +106,36 @@ def test_large_bodies_leave_the_task_in_small_batches(spark):
     parts = list(add_results(batch, results, pa.schema([("body", pa.string())])))
     assert [p.num_rows for p in parts][:2] == [3, 64] and sum(p.num_rows for p in parts) == 300
     assert pa.Table.from_batches(parts)["id"].to_pylist() == list(range(300))
+
+
+def test_a_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    asked, broken = tmp_path / "asked", tmp_path / "broken"
+    asked.mkdir()
+    broken.touch()
+
+    def noting(kind, answer):
+        def call(*request):
+            (asked / f"{kind}-{time.time_ns()}").touch()
+            return answer
+
+        return lambda: call
+
+    def failing_model():
+        raise ConnectionError("made-up failure")
+
+    pages = spark.createDataFrame([(1, "https://h.test/1")], "target_id bigint, url string")
+    table, body = "recordflow_test_db.resumed", '[{"id": 1, "name": "a"}, {"id": 2}]'
+
+    def start(until, model=noting("model", "summary")):
+        return run_from_urls(spark, pages, 1, str(tmp_path / "run"), table, model, noting("page", (200, body)), until=until)
+
+    for stage in STAGES[:-1]:
+        assert start(stage) is None
+    with pytest.raises(Exception, match="made-up"):
+        start("summarise", failing_model)
+    for _ in range(2):
+        row = start("summarise").first()
+        assert (row.n_landed, row.n_clean, row.n_records, row.response) == (2, 2, 2, "summary")
+    assert [f.name.split("-")[0] for f in sorted(asked.iterdir())] == ["model", "page"]
+    rows = {r.stage: r.n_rows for r in stage_rows(spark, 1, str(tmp_path / "run"), table).collect()}
+    assert rows == {"fetch": 1, "land": 2, "clean": 2, "load": 2, "summarise": 1}
