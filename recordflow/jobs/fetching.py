@@ -3,14 +3,14 @@ schema profiling, and reports on targets, hosts and runs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.web import hour_start, page_url, url_host
-from recordflow.operators.responses import check_status, classify_bodies, element_rows, is_bad_status, typed_users
+from recordflow.operators.responses import broken_off, check_status, classify_bodies, element_rows, is_bad_status, listed_elements, typed_users
 from recordflow.session import cut_lineage, spread, work_folder
-from recordflow.sources.files import staging_folder
+from recordflow.sources.files import staging_folder, write_parquet
 from recordflow.sources.layout import replace_runs
 from recordflow.sources.tables import read_named
 
@@ -40,18 +40,20 @@ def checked_responses(spark: SparkSession, root: str) -> DataFrame:
     return classify_bodies(spread(responses(spark, root).filter(F.col("body").isNotNull())))
 
 
-def parse_bodies(checked: DataFrame, on_bad: str = "fail") -> tuple[DataFrame, DataFrame]:
+def parse_bodies(checked: DataFrame, on_bad: str = "fail", skipped: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed user rows of the good bodies of status-200 responses, and the
-    responses whose bodies could not be read (with the reason; count it to
-    report how many were skipped).
+    responses whose bodies could not be read, with the reason.
 
     ``on_bad="fail"`` first checks and raises on the first unreadable
     status-200 body without a transport error; ``"skip"`` leaves such
-    bodies out without an extra pass.
+    bodies out without an extra pass. ``skipped`` then counts them as
+    ``n_skipped`` while the rows are read.
     """
     if on_bad not in ("fail", "skip"):
         raise ValueError(f"unknown on_bad: {on_bad}")
     ok = checked.filter((F.col("status") == 200) & F.col("error").isNull())
+    if skipped is not None:
+        ok = ok.observe(skipped, F.count_if(F.col("reason").isNotNull()).alias("n_skipped"))
     bad = ok.filter(F.col("reason").isNotNull()).select("response_id", "run_id", "reason")
     if on_bad == "fail":
         first = bad.limit(1).collect()
@@ -60,12 +62,22 @@ def parse_bodies(checked: DataFrame, on_bad: str = "fail") -> tuple[DataFrame, D
     return typed_users(element_rows(ok, ("response_id", "run_id"))), bad
 
 
-def parse_response_bodies(spark: SparkSession, root: str) -> DataFrame:
-    """Typed user rows from every readable status-200 body (bad ones skipped)."""
-    rows, _ = parse_bodies(checked_responses(spark, root), on_bad="skip")
+def parse_response_bodies(spark: SparkSession, root: str, skipped: Observation | None = None) -> DataFrame:
+    """Typed user rows from every readable status-200 body. Bad ones are skipped,
+    and counted by ``skipped`` if given."""
+    rows, _ = parse_bodies(checked_responses(spark, root), on_bad="skip", skipped=skipped)
     return rows
 
 
+def recover_truncated_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The complete user objects of bodies that break off midway. Their pages,
+    also those without a complete object, are listed to be fetched again."""
+    broken = cut_lineage(broken_off(checked_responses(spark, root)).select("response_id", "run_id", "url", "elements"))
+    again = broken.select("response_id", "run_id", page_url("url").alias("url"), F.size("elements").alias("n_recovered"))
+    write_parquet(again, f"{work_folder(spark, 'recovered')}/fetch-again")
+    return listed_elements(broken)
+
+
 def ingest(checked: DataFrame, out: str) -> DataFrame:
     """Land the records of good responses and quarantine the bad ones.
 
@@ -125,23 +137,22 @@ def infer_schema_rows(elements: DataFrame) -> DataFrame:
     stage = staging_folder(spark)
     elements.select(F.col("record").alias("value")).write.mode("overwrite").text(stage)
     inferred = spark.read.json(stage).schema
-    paths: list[tuple[str, T.DataType]] = []
+    paths: list[tuple[list[str], T.DataType]] = []
 
-    def walk(st: T.StructType, prefix: str) -> None:
+    def walk(st: T.StructType, parents: list[str]) -> None:
         for f in st.fields:
-            p = f"{prefix}{f.name}"
-            paths.append((p, f.dataType))
+            paths.append(([*parents, f.name], f.dataType))
             if isinstance(f.dataType, T.StructType):
-                walk(f.dataType, p + ".")
+                walk(f.dataType, [*parents, f.name])
 
-    walk(inferred, "")
+    walk(inferred, [])
     if not paths:
         return spark.createDataFrame([], "path string, spark_type string, n_present bigint")
     parsed = elements.select(F.from_json("record", inferred).alias("r"))
 
-    def field(path: str) -> F.Column:
+    def field(path: list[str]) -> F.Column:
         c = F.col("r")
-        for part in path.split("."):
+        for part in path:
             c = c.getField(part)
         return c
 
@@ -150,7 +161,7 @@ def infer_schema_rows(elements: DataFrame) -> DataFrame:
     stacked = F.explode(
         F.array(
             *[
-                F.struct(F.lit(p).alias("path"), F.lit(k).alias("spark_type"), F.col(f"c{i}").alias("n_present"))
+                F.struct(F.lit(".".join(p)).alias("path"), F.lit(k).alias("spark_type"), F.col(f"c{i}").alias("n_present"))
                 for i, ((p, _), k) in enumerate(zip(paths, kinds))
             ]
         )
@@ -181,7 +192,8 @@ def schema_drift_per_run(spark: SparkSession, root: str) -> DataFrame:
     )
     # Counted with a conditional aggregate rather than a filter, so the body
     # checks run after the spread, not inside the scan.
-    unreadable = (F.col("status") == 200) & F.col("error").isNull() & F.col("reason").isin("empty", "not_json")
+    no_container = F.col("reason").isin("empty", "not_json") | (F.col("shape") == "value")
+    unreadable = (F.col("status") == 200) & F.col("error").isNull() & no_container
     bad_bodies = checked.groupBy("run_id").agg(F.count(F.when(unreadable, 1)).alias("n_bad_bodies"))
     out = per_obj.join(bad_bodies, "run_id", "left")
     cols = ["n_objects", "n_extra_keys", "n_missing_keys", "n_text_ids", "n_null_ids", "n_bad_bodies"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.functions.json_text import BROKEN, OBJECTS, json_elements
 from recordflow.functions.text import strip
 from recordflow.schemas import ADDRESS_TYPE, COMPANY_TYPE
 
@@ -41,57 +42,36 @@ def check_status(df: DataFrame, on_error: str = "fail") -> DataFrame:
     raise ValueError(f"unknown on_error: {on_error}")
 
 
-# JSON by the standard, without the liberties that Spark's reader allows.
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def _elements(body: str) -> F.Column:
-    """The body as an array of raw JSON element texts (a single object is an
-    array of one); null when it is not JSON of that shape."""
-    b = strip(body)
-    wrapped = F.when(b.startswith("{"), F.concat(F.lit("["), b, F.lit("]"))).otherwise(b)
-    return F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT)
-
-
-def is_one_value(text: F.Column) -> F.Column:
-    """Whether ``text`` is one JSON value with nothing after it.
-
-    Spark's parser stops after the first value. So the text is read inside an
-    array and inside an object: whatever follows the value breaks one of them.
-    """
-    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), STRICT)
-    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT)
-    return in_array.isNotNull() & in_object["v"].isNotNull()
-
-
 def classify_bodies(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``elements`` (array of element JSON texts) and ``reason`` (null for
-    a good response). Good: status 200, no transport error, and a body of
-    strict JSON that is an array of objects or one object.
+    """Add ``elements`` (the objects of the body as JSON texts, values as they
+    were sent), ``shape`` (see ``json_elements``) and ``reason`` (null for a good
+    response). Good: status 200, no transport error, and a body of strict JSON
+    that is an array of objects or one object.
     """
-    b = strip(body)
-    elements = _elements(body)
-    valid_json = is_one_value(b)
-    all_objects = F.forall(elements, lambda e: strip(e).startswith("{"))
+    found = json_elements(body)
+    shape = found["shape"]
     reason = (
         F.when(F.col("error").isNotNull(), F.lit(REASON_TRANSPORT))
         .when(F.col("status").isNull() | (F.col("status") != 200), F.lit(REASON_STATUS))
-        .when(b == "", F.lit(REASON_EMPTY))
-        .when(~valid_json, F.lit(REASON_NOT_JSON))
-        .when(elements.isNull() | ~all_objects, F.lit(REASON_NOT_OBJECTS))
+        .when(strip(body) == "", F.lit(REASON_EMPTY))
+        .when(shape.isNull() | (shape == BROKEN), F.lit(REASON_NOT_JSON))
+        .when(shape != OBJECTS, F.lit(REASON_NOT_OBJECTS))
     )
-    return df.withColumn("elements", elements).withColumn("reason", reason)
+    return df.select("*", found["elements"].alias("elements"), shape.alias("shape"), reason.alias("reason"))
 
 
 def element_rows(checked: DataFrame, keep=("response_id", "run_id")) -> DataFrame:
     """One row per element of each good body: ``position`` (0-based),
     ``record`` (compact JSON text of the element) and ``id`` (the element's
     id when it is an integer, quoted or not)."""
-    # The outer explode of "elements, or null when bad" has no filter that
-    # Catalyst would push below a preceding repartition, so the parsing
-    # stays spread over the repartitioned tasks.
-    kept = F.when(F.col("reason").isNull(), F.col("elements"))
-    rows = checked.select(*keep, F.posexplode_outer(kept).alias("position", "record")).filter(F.col("position").isNotNull())
+    return listed_elements(checked.withColumn("elements", F.when(F.col("reason").isNull(), F.col("elements"))), keep)
+
+
+def listed_elements(checked: DataFrame, keep=("response_id", "run_id")) -> DataFrame:
+    """``element_rows`` of all bodies, whatever was wrong with them."""
+    # The outer explode has no filter that Catalyst would push below a
+    # preceding repartition, so the parsing stays spread over its tasks.
+    rows = checked.select(*keep, F.posexplode_outer("elements").alias("position", "record")).filter(F.col("position").isNotNull())
     raw_id = F.get_json_object("record", "$.id")
     id_col = F.when(raw_id.rlike(r"^-?[0-9]+$"), raw_id.try_cast("bigint"))
     return rows.select(*keep, F.col("position").cast("int").alias("position"), id_col.alias("id"), "record")
@@ -113,6 +93,14 @@ _ELEMENT_SCHEMA = T.StructType(
 )
 
 
+def broken_off(checked: DataFrame) -> DataFrame:
+    """Responses of status 200 whose body starts as an array but is no strict
+    JSON, mostly because it breaks off. Their ``elements`` are the objects that
+    are complete."""
+    starts = F.col("body").rlike(r"^[ \t\n\r]*\[")
+    return checked.filter((F.col("reason") == REASON_NOT_JSON) & starts)
+
+
 def typed_users(elements: DataFrame, keep=("response_id", "position")) -> DataFrame:
     """Element rows read by name into the eight customer columns; missing
     keys and JSON null give null, extra keys are ignored."""
