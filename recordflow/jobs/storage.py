@@ -8,11 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.jobs.cleaning import raw_records
+from recordflow.jobs.cleaning import current_users, raw_records
+from recordflow.jobs.sqlparts import LATEST_USERS, UPPER_NAME
 from recordflow.operators.clean import clean_customers, project
+from recordflow.plans.erasure import erase_customers_from
 from recordflow.schemas import RAW_COLUMNS, RAW_SCHEMA, USER_COLUMNS, CONTACT_COLUMNS
 from recordflow.session import work_folder
-from recordflow.sources.catalog import load_table, read_table
+from recordflow.sources.catalog import load_table, read_table, table_versions, use_version
 from recordflow.sources.files import (
     read_json,
     read_parquet,
@@ -206,3 +208,38 @@ SELECT CASE WHEN address IS NOT NULL THEN
        username, website
 FROM user_records
 """
+
+
+def roll_back_users_table(spark: SparkSession, root: str, keep: int = 3) -> DataFrame:
+    """Load the customers of each landed run in turn, keep the last ``keep``
+    versions of the table, then put the oldest of them back in place."""
+    folder, path, name = work_folder(spark, "runs"), work_folder(spark, "table"), f"{_database()}.users"
+    write_partitions(raw_records(spark, root), folder, replace_all=True)
+    # In one folder per run, each load reads its own rows only.
+    by_run = landed_runs(read_parquet(spark, folder, glob=None, schema=RAW_SCHEMA))
+    runs = read_named(spark, root, "runs").filter("landed").select("run_id").orderBy("run_id")
+    for run in runs.collect():
+        load_table(current_users(by_run.filter(F.col("run_id") == run["run_id"])).select(*USER_COLUMNS), name, path, keep)
+    use_version(spark, name, table_versions(spark, path)[0])
+    return read_table(spark, name)
+
+
+def rolled_back_sql(keep: int) -> str:
+    """The users as the ``keep``-th newest landed run delivered them."""
+    run = f"(SELECT min(run_id) FROM (SELECT run_id FROM runs WHERE landed ORDER BY run_id DESC LIMIT {keep}))"
+    latest = LATEST_USERS.replace("WHERE id IS NOT NULL", f"WHERE id IS NOT NULL AND run_id = {run}")
+    return f"WITH {latest} SELECT id, {UPPER_NAME} AS name, username, email, phone, website, company, address FROM latest"
+
+
+ROLLED_BACK_USERS_SQL = rolled_back_sql(3)
+
+
+def erase_customers(spark: SparkSession, root: str, ids=(7,)) -> DataFrame:
+    """Copy the layers that hold customer records, by run where they have one,
+    erase the customers ``ids`` from the copies and report what was removed."""
+    base = work_folder(spark, "erasure")
+    raw, published, responses = f"{base}/user_records", f"{base}/published_users", f"{base}/api_responses"
+    write_partitions(raw_records(spark, root), raw, replace_all=True)
+    write_parquet(read_named(spark, root, "published_users"), published)
+    write_partitions(read_named(spark, root, "api_responses"), responses, replace_all=True)
+    return erase_customers_from(spark, raw, published, responses, ids)

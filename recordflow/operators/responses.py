@@ -72,9 +72,13 @@ def listed_elements(checked: DataFrame, keep=("response_id", "run_id")) -> DataF
     # The outer explode has no filter that Catalyst would push below a
     # preceding repartition, so the parsing stays spread over its tasks.
     rows = checked.select(*keep, F.posexplode_outer("elements").alias("position", "record")).filter(F.col("position").isNotNull())
-    raw_id = F.get_json_object("record", "$.id")
-    id_col = F.when(raw_id.rlike(r"^-?[0-9]+$"), raw_id.try_cast("bigint"))
-    return rows.select(*keep, F.col("position").cast("int").alias("position"), id_col.alias("id"), "record")
+    return rows.select(*keep, F.col("position").cast("int").alias("position"), element_id("record").alias("id"), "record")
+
+
+def element_id(record) -> F.Column:
+    """The id in a JSON object's text when it is an integer, quoted or not."""
+    raw_id = F.get_json_object(record, "$.id")
+    return F.when(raw_id.rlike(r"^-?[0-9]+$"), raw_id.try_cast("bigint"))
 
 
 # Reading schema of a user object; the id is read as text so that a quoted

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,31 @@ def mark_path(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+#: What this process has written. Nothing else is ever removed when old copies expire.
+_written: set[str] = set()
+
+
+def note_written(spark: SparkSession, path: str) -> None:
+    """Remember that this process made ``path`` and all in it."""
+    fs, p = _fs(spark, path)
+    _written.add(str(fs.makeQualified(p)))
+
+
+def remove_written(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Remove those of ``paths`` that this process made, and return the others,
+    which are left to whoever keeps them."""
+    left = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        p = fs.makeQualified(p)
+        place = str(p)
+        if any(place == own or place.startswith(f"{own}/") for own in _written):
+            fs.delete(p, True)
+        else:
+            left.append(path)
+    return left
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.getFileStatus(p).isDirectory())
@@ -62,16 +89,18 @@ def staging_folder(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/recordflow/staging/{uuid.uuid4().hex}"
 
 
-def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None], keep: int | None = None) -> None:
     """Let ``write`` fill a new folder, then put that in the place of ``path``.
 
     What was there stays readable until the new folder is complete, and comes
     back if the switch fails. It is kept beside the new one under a name that
-    starts with an underscore, which readers of the folder above skip.
+    starts with an underscore, which readers of the folder above skip. With
+    ``keep``, copies older than the newest ``keep`` expire, see
+    ``expire_copies``.
     """
     fs, target = _fs(spark, path)
     target = fs.makeQualified(target)
-    mark = uuid.uuid4().hex
+    mark = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     new, old = (_fs(spark, f"{target.getParent()}/_{target.getName()}-{mark}-{what}")[1] for what in ("new", "before"))
     try:
         write(str(new))
@@ -87,6 +116,29 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     except Exception:
         remove_own_folder(spark, str(new))
         raise
+    if existed and str(target) in _written:
+        _written.add(str(old))
+    _written.add(str(target))
+    if keep is not None:
+        expire_copies(spark, path, keep)
+
+
+def replaced_copies(spark: SparkSession, path: str) -> list[str]:
+    """What ``replace_folder`` put aside for ``path``, the oldest copy first."""
+    fs, target = _fs(spark, path)
+    above, name = target.getParent(), target.getName()
+    if not fs.exists(above):
+        return []
+    found = [str(s.getPath()) for s in fs.listStatus(above)]
+    return sorted(f for f in found if re.fullmatch(rf"_{re.escape(name)}-[0-9]+-[0-9a-f]+-before", f.rsplit("/", 1)[1]))
+
+
+def expire_copies(spark: SparkSession, path: str, keep: int) -> list[str]:
+    """Remove all but the newest ``keep`` replaced copies of ``path``, never the
+    folder in place. Only copies that this process wrote are removed; returns the
+    expired ones of earlier processes, for their owner to remove."""
+    copies = replaced_copies(spark, path)
+    return remove_written(spark, copies[: max(0, len(copies) - keep)])
 
 
 def _move(fs, source, target) -> None:
@@ -94,9 +146,10 @@ def _move(fs, source, target) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet folder ``path`` with ``df``."""
-    replace_folder(df.sparkSession, path, df.write.parquet)
+def write_parquet(df: DataFrame, path: str, keep: int | None = None) -> None:
+    """Replace the Parquet folder ``path`` with ``df``; ``keep`` bounds the
+    replaced copies."""
+    replace_folder(df.sparkSession, path, df.write.parquet, keep)
 
 
 def read_parquet(spark: SparkSession, path: str, glob: str | None = "*.parquet", schema=None) -> DataFrame:
@@ -120,9 +173,10 @@ def serialize_records(df: DataFrame, out: str = "json") -> DataFrame:
     )
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with one JSON object per line (splittable on read)."""
-    replace_folder(df.sparkSession, path, serialize_records(df, "value").write.text)
+def write_json_lines(df: DataFrame, path: str, keep: int | None = None) -> None:
+    """Replace ``path`` with one JSON object per line (splittable on read);
+    ``keep`` bounds the replaced copies."""
+    replace_folder(df.sparkSession, path, serialize_records(df, "value").write.text, keep)
 
 
 def write_json_arrays(df: DataFrame, path: str, file_key: str) -> None:
