@@ -53,7 +53,11 @@ def repeated_words(codes: np.ndarray) -> int:
     """Words in windows of three that occur at least twice in the text."""
     if len(codes) < 4:
         return 0
-    windows = codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]
+    if codes.max() < 1 << 21:
+        windows = codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]
+    else:  # number the pairs first, so that any three codes fit one integer
+        pairs = np.unique(codes[:-2] << 32 | codes[1:-1], return_inverse=True)[1]
+        windows = pairs << 32 | codes[2:]
     _, inverse, counts = np.unique(windows, return_inverse=True, return_counts=True)
     twice = counts[inverse] > 1
     covered = np.zeros(len(codes), bool)
@@ -95,7 +99,7 @@ def measure(docs: DataFrame, vocabulary: str) -> DataFrame:
                     len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(codes),
                     chars / max(1, len(tokens)), float(np.count_nonzero(is_byte[tokens])) / max(1, len(tokens)), mean_entropy(tokens.astype(np.int64)),
                 ))
-                if len(code) > 1 << 20:  # three codes must fit one integer
+                if len(code) > 1 << 20:  # codes of one text suffice
                     code = defaultdict(count().__next__)
             types = [pa.int64()] * 5 + [pa.float64()] * 3
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.tables import shuffle_partitions, staged, table
@@ -29,13 +29,16 @@ SLACK = 1e-6
 def whole_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """``(vec_id, vector, length)`` with components ``floor(scale * x)``.
 
-    Vectors that are null or empty, or hold a null or non-finite component or
-    one beyond 2^20, whose products might not be exact, take no part.
+    Vectors that are null, or hold a null or non-finite component, take no part.
     """
-    fine = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < 2**20, F.lit(False)) & ~F.isnan(x))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    fine = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2**52, F.floor(scaled).cast("double")).otherwise(scaled)  # doubles beyond are whole
+
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    return vectors.filter(fine & (F.size("embedding") > 0)).select("vec_id", whole.alias("vector")).withColumn("length", F.sqrt(squares))
+    return vectors.filter(fine).select("vec_id", F.transform("embedding", whole).alias("vector")).withColumn("length", F.sqrt(squares))
 
 
 def packed(rows: DataFrame, most: int) -> DataFrame:
@@ -48,7 +51,7 @@ def packed(rows: DataFrame, most: int) -> DataFrame:
             for start in range(0, batch.num_rows, most):
                 part = batch.slice(start, most)
                 vectors = part["vector"].to_pylist()
-                matrix = np.zeros((len(vectors), max(map(len, vectors))))
+                matrix = np.zeros((len(vectors), max(1, *map(len, vectors))))
                 for row, vector in enumerate(vectors):  # shorter vectors end in zeros
                     matrix[row, : len(vector)] = vector
                 lengths, floors = part["length"].to_numpy(), part["floor"].to_numpy()
@@ -81,6 +84,23 @@ def candidates(query: np.ndarray, matrix: np.ndarray, lengths: np.ndarray, least
     return np.flatnonzero((share >= low - SLACK) & (share <= high + SLACK))
 
 
+def products(matrix: np.ndarray, query: np.ndarray, longest: float) -> np.ndarray:
+    """Exact inner products of whole numbers with rows no longer than ``longest``.
+    Where doubles could round, they are computed as Python integers; those beyond
+    64 bits become the nearest end."""
+    scores = matrix @ query
+    if longest * np.linalg.norm(query) < 2**52:
+        return scores.astype(np.int64)
+    large = np.flatnonzero(~(np.abs(matrix) @ np.abs(query) < 2**53))
+    scores[large] = 0
+    scores = scores.astype(np.int64)
+    factors = [int(x) for x in query] if len(large) else []
+    for row in large.tolist():
+        exact = sum(int(x) * y for x, y in zip(matrix[row], factors, strict=True))
+        scores[row] = min(max(exact, -(2**63)), 2**63 - 1)
+    return scores
+
+
 def search(pairs: DataFrame, k: int) -> DataFrame:
     """The best ``k`` of each block for each query that is sent to it."""
 
@@ -99,8 +119,8 @@ def search(pairs: DataFrame, k: int) -> DataFrame:
             for query_id, query, floor in zip(asked.tolist(), queries, np.frombuffer(row["floors"]).tolist(), strict=True):
                 at = candidates(query, matrix, lengths, floor)
                 at = at[ids[at] != query_id]
-                scores = matrix[at] @ query
-                best = np.flatnonzero(scores >= floor)
+                scores = products(matrix[at], query, lengths[0])
+                best = np.flatnonzero(scores >= floor - abs(floor) * 1e-15)
                 best = best[np.lexsort([ids[at[best]], -scores[best]])[:k]]
                 found += [(query_id, i, int(s)) for i, s in zip(ids[at[best]].tolist(), scores[best].tolist(), strict=True)]
             columns = list(zip(*found, strict=True)) or [[], [], []]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.tables import keyed_texts, same_row, shuffle_partitions, staged, table
+from recordflow.llm.tables import keyed_texts, shuffle_partitions, staged, table
 
 BLANKS = " \t\n\x0b\f\r"
 #: Documents of one line are first compared within this many groups, so that
@@ -80,20 +80,20 @@ def dropped_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
 
 def dedup_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, plus ``n_lines``
-    (before) and ``n_dropped``. A null text becomes an empty one; an empty text
-    is one empty line."""
-    drops = dropped_lines(docs, min_length)
-    clash = [c for c in docs.columns if c in ("version", "words", "n_dropped", "n_lines")]
+    (before) and ``n_dropped``, which replace columns of these names. A null text
+    becomes an empty one; an empty text is one empty line."""
+    drops = dropped_lines(docs, min_length).select("doc_id", "version", F.col("words").alias("_words"), F.col("n_dropped").alias("_dropped"))
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.drop(*clash).withColumn("text", text).withColumn("version", F.xxhash64("text"))
-    joined = rows.join(drops, same_row(rows, drops), "left").select(*[rows[c] for c in rows.columns], drops["words"], drops["n_dropped"])
+    rows = docs.withColumn("text", text).withColumn("_version", F.xxhash64("text"))
+    same = rows["doc_id"].eqNullSafe(drops["doc_id"]) & (rows["_version"] == drops["version"])
+    joined = rows.join(drops, same, "left").select(*[rows[c] for c in rows.columns], "_words", "_dropped")
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: F.coalesce(F.getbit(F.get("words", F.floor(i / 64).cast("int")), (i % 64).cast("int")), F.lit(0)) == 0)
+    kept = F.filter(lines, lambda line, i: F.coalesce(F.getbit(F.get("_words", F.floor(i / 64).cast("int")), (i % 64).cast("int")), F.lit(0)) == 0)
     return (
         joined.withColumn("n_lines", F.size(lines).cast("long"))
-        .withColumn("n_dropped", F.coalesce("n_dropped", F.lit(0)).cast("long"))
+        .withColumn("n_dropped", F.coalesce("_dropped", F.lit(0)).cast("long"))
         .withColumn("text", F.when(F.col("n_dropped") == 0, F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .drop("version", "words")
+        .drop("_version", "_words", "_dropped")
     )
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from recordflow.llm.line_dedup import dedup_lines
 from recordflow.llm.recompression import drop_repeated_passages
@@ -71,6 +72,13 @@ def test_rows_repeated_in_full_keep_one_account(spark):
     assert sorted(r.n_dropped for r in dedup_lines(twice).collect()) == [0, 0, 0]
 
 
+def test_other_columns_stay(spark):
+    docs = documents(spark).withColumn("words", F.lit("own"))
+    kept = dedup_lines(docs)
+    assert kept.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert {(r.version, r.words) for r in kept.collect()} == {("v", "own")}
+
+
 def test_suffix_levels_find_every_repeat():
     pick, index, keys, repeated = random.Random(3), SuffixLevels(), [], set()
     for size in (5, 40, 1, 0, 90, 7, 300):

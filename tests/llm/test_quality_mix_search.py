@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.llm.fertility import quality_rules
-from recordflow.llm.inner_product import top_products
+from recordflow.llm.inner_product import products, top_products
 from recordflow.llm.mixing import mix, source_targets
 from recordflow.llm.neighbour_vote import fit, labelled_sample, quality_scores, score
 from recordflow.llm.vocabulary import vocabulary_path
@@ -107,3 +107,18 @@ def test_products_match_brute_force(spark):
     got = top_products(table, table.filter("vec_id % 50 = 0 or vec_id = 504"), block=32).collect()
     assert sorted(map(tuple, got)) == sorted(expected)
     assert top_products(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_large_components_give_exact_products(spark):
+    pick = np.random.default_rng(8)
+    vectors = {i: (pick.normal(size=4) * 10.0 ** pick.integers(0, 5)).tolist() for i in range(60)}
+    vectors |= {60: [1e9, 3.0, 5.0, 7.0], 61: [1e9, 3.0, 5.0, 6.5], 62: [], 63: [2.0**40 + 1, -(2.0**41)]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in vectors.items()}
+    expected = []
+    for q in (0, 60, 62):
+        scores = sorted((-min(max(sum(a * b for a, b in zip(v, whole[q], strict=False)), -(2**63)), 2**63 - 1), i) for i, v in whole.items() if i != q)
+        expected += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:10])]
+    got = top_products(table, table.filter("vec_id in (0, 60, 62)"), block=16)
+    assert sorted(map(tuple, got.collect())) == expected
+    assert products(np.array([[2.0**30, 1.0]]), np.array([2.0**30, 1.0]), 2.0**31).tolist() == [2**60 + 1]
