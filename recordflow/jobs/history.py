@@ -3,20 +3,25 @@ reports, comparisons with the published table, history and merges."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.fingerprint import content_struct, record_fingerprint
 from recordflow.functions.text import upper_full
 from recordflow.jobs.cleaning import current_users, raw_records
+from recordflow.jobs.fetching import PARSED_USERS_SQL, ingest
 from recordflow.jobs.sqlparts import FINGERPRINT, LATEST_USERS, UPPER_NAME
-from recordflow.operators.clean import drop_null_keys
+from recordflow.operators.clean import drop_null_keys, uppercase
 from recordflow.operators.ordering import first_by_key
 from recordflow.operators.ranking import with_position
+from recordflow.operators.responses import classify_bodies, typed_users
 from recordflow.operators.sequence import with_previous
+from recordflow.plans.run import RUN_WINNER_ORDER
 from recordflow.schemas import CONTENT_COLUMNS, RAW_COLUMNS, USER_COLUMNS
-from recordflow.session import work_folder
-from recordflow.sources.catalog import load_table
+from recordflow.session import spread, work_folder
+from recordflow.sources.catalog import load_table, read_table
 from recordflow.sources.files import read_parquet, write_parquet
 from recordflow.sources.tables import read_named
 
@@ -357,3 +362,43 @@ UNION ALL
 SELECT id, name, username, email, phone, website, company, address, NULL::BIGINT FROM published_users p
 WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.id = p.id)
 """
+
+
+def caught_up_users(published: DataFrame, raw: DataFrame, pending: DataFrame) -> DataFrame:
+    """``merged_users`` with the newest record of every id in ``pending``, the
+    typed records of runs that were not landed, in front."""
+    newest = first_by_key(drop_null_keys(pending, ["id"]), ["id"], RUN_WINNER_ORDER).select(*USER_COLUMNS, F.col("run_id").alias("updated_run"))
+    others = merged_users(published, raw).join(newest.select("id"), "id", "left_anti")
+    return uppercase(newest.unionByName(others), ["name"])
+
+
+def catch_up_users_table(spark: SparkSession, root: str) -> DataFrame:
+    """Land every run that was fetched but never landed, one folder per run, set
+    its bad responses aside, and bring the users table up to date with it in one
+    swap. The same responses once more change nothing."""
+    base = work_folder(spark, "catch-up")
+    pending = read_named(spark, root, "runs").filter(~F.col("landed")).select("run_id")
+    replies = read_named(spark, root, "api_responses").filter(F.col("body").isNotNull()).join(pending, "run_id", "left_semi")
+    landed = ingest(classify_bodies(spread(replies)), f"{base}/landing")
+    users = typed_users(landed, ("response_id", "run_id", "position")).join(replies.select("response_id", "requested_at"), "response_id")
+    merged = caught_up_users(read_named(spark, root, "published_users"), raw_records(spark, root), users)
+    return read_table(spark, load_table(merged, f"recordflow_{uuid.uuid4().hex[:12]}.users", f"{base}/table"))
+
+
+CAUGHT_UP_USERS_SQL = f"""
+WITH {LATEST_USERS},
+parsed AS ({PARSED_USERS_SQL}),
+n AS (
+  SELECT id, {UPPER_NAME} AS name, username, email, phone, website, company, address, run_id AS updated_run
+  FROM parsed JOIN (SELECT response_id, run_id, requested_at FROM api_responses) USING (response_id)
+  WHERE id IS NOT NULL AND run_id IN (SELECT run_id FROM runs WHERE NOT landed)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY requested_at DESC, response_id DESC, position DESC) = 1),
+c AS (
+  SELECT * FROM n
+  UNION ALL
+  SELECT id, {UPPER_NAME}, username, email, phone, website, company, address, run_id FROM latest WHERE id NOT IN (SELECT id FROM n))
+SELECT * FROM c
+UNION ALL
+SELECT id, {UPPER_NAME}, username, email, phone, website, company, address, NULL::BIGINT FROM published_users p
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.id = p.id)
+"""

@@ -23,7 +23,7 @@ from recordflow.sources.files import (
     write_json_lines,
     write_parquet,
 )
-from recordflow.sources.layout import compact_into, partition_folders, write_partitions
+from recordflow.sources.layout import compact_into, partition_bytes, partition_folders, write_partitions
 from recordflow.sources.tables import read_named
 
 
@@ -162,18 +162,21 @@ def compact_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     base = work_folder(spark, "compact")
     small, big = f"{base}/small", f"{base}/compacted"
     raw = raw_records(spark, root)
-    raw.repartition("run_id", "response_id").write.mode("overwrite").partitionBy("run_id").parquet(small)
+    # A folder per response in that of its run; the files keep their response_id.
+    per_response = raw.withColumn("response", F.col("response_id")).repartition("run_id", "response_id")
+    per_response.write.partitionBy("run_id", "response").parquet(small)
     name = f"{_database()}.raw"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{small}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    compact_into(spark, small, big)
+    columns = ", ".join(f"{c} {t}" for c, t in raw.dtypes)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (run_id) LOCATION '{base}/table'")
+    runs = partition_bytes(spark, small)
+    for run in runs:
+        spark.sql(f"ALTER TABLE {name} ADD PARTITION (run_id = {run}) LOCATION '{small}/run_id={run}'")
+    compact_into(spark, small, big, inner="response")
     # Swap run by run: each partition points at its small files or at its
     # compacted ones, never both, and the table stays readable throughout.
-    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
-        spec = row[0]
-        key, value = spec.split("=", 1)
-        spark.sql(f"ALTER TABLE {name} PARTITION ({key} = {value}) SET LOCATION '{big}/{spec}'")
+    for run in runs:
+        spark.sql(f"ALTER TABLE {name} PARTITION (run_id = {run}) SET LOCATION '{big}/run_id={run}'")
     spark.catalog.refreshTable(name)
     remove_own_paths(spark, [small])
     return landed_runs(spark.table(name))

@@ -76,10 +76,15 @@ VERSION_SCHEMA = T.StructType(
 def record_versions(raw: DataFrame, out: str) -> DataFrame:
     """Run the version stream over ``raw`` into ``out`` (resuming from its
     checkpoint) and return each (id, fingerprint) with its earliest fetch
-    time; a key is updated only when its time improves."""
+    time. A version is emitted when it is new or its time improves; repeats and
+    unchanged records emit nothing."""
     spark = raw.sparkSession
-    keyed = raw.filter(F.col("id").isNotNull())
-    versions = keyed.groupBy("id", record_fingerprint().alias("fingerprint")).agg(F.min("fetched_at").alias("first_fetched_at"))
+    keyed = raw.filter(F.col("id").isNotNull()).withColumn("arrived", F.current_timestamp())
+    # The earliest row is news if it arrived in the current micro-batch.
+    state = keyed.groupBy("id", record_fingerprint().alias("fingerprint")).agg(
+        F.min(F.struct("fetched_at", "arrived")).alias("first"), F.max("arrived").alias("now")
+    )
+    versions = state.filter(F.col("first.arrived") == F.col("now")).select("id", "fingerprint", F.col("first.fetched_at").alias("first_fetched_at"))
     run_available(versions, out, f"{out}/_checkpoint", "update")
     return read_latest(spark, f"{out}/rows", ["id", "fingerprint"], VERSION_SCHEMA)
 

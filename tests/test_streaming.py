@@ -88,6 +88,11 @@ def test_versions_keep_earliest_time_when_older_rows_arrive_late(spark, small_ro
         .agg(F.min("fetched_at").alias("first_fetched_at"))
     )
     assert spark_rows(got) == spark_rows(want)
+    emitted = spark.read.parquet(f"{out}/rows").count()
+    # Nothing in a file that is sent again is new.
+    move("a", "raw-3.parquet")
+    assert spark_rows(record_versions(stream(), out)) == spark_rows(want)
+    assert spark.read.parquet(f"{out}/rows").count() == emitted
 
 
 def record_fingerprint_col():
