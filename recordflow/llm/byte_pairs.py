@@ -65,16 +65,28 @@ class PairTable:
         return np.where(self.keys[at] == keys, out, NEVER)
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """A rank file has a line per token, with its bytes in base64 and its rank,
+    which is also its id."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@lru_cache(maxsize=1)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of each id of a rank file."""
+    ranks = read_ranks(path)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
 class ByteMerges:
-    """The merges of a rank file: one line per token, its bytes in base64 and
-    its rank, which is also its id."""
+    """The merges of a rank file."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = [b""] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
+        self.ranks, self.tokens = read_ranks(path), token_bytes(path)
         look = self.ranks.get
         pairs = [(look(t[:cut]), look(t[cut:]), r) for t, r in self.ranks.items() for cut in range(1, len(t))]
         self.pairs = PairTable(*np.array([p for p in pairs if p[0] is not None and p[1] is not None]).T)
@@ -176,12 +188,7 @@ class ByteMerges:
 @lru_cache(maxsize=1)
 def rank_encoder(path: str) -> PieceCache:
     """Encoder for a rank file; tasks in one process share it."""
-    return PieceCache(ByteMerges(path).encode_pieces, STRETCH, marks=True)
-
-
-@lru_cache(maxsize=1)
-def token_bytes(path: str) -> list[bytes]:
-    return ByteMerges(path).tokens
+    return PieceCache(ByteMerges(path).encode_pieces, STRETCH, marks=True, capacity=500_000)
 
 
 def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
@@ -191,7 +198,7 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = rank_encoder(ranks)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=2 << 20):
             ids = encoder.encode(chunk["text"].to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             values = pa.array(np.concatenate(ids).view(np.int32))
@@ -208,10 +215,11 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = token_bytes(ranks).__getitem__
         for batch in batches:
-            lists = batch["ids"]
-            ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
-            texts = [b"".join(map(token, ids[start:end].tolist())) for start, end in zip(ends, ends[1:])]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
+            for first in range(0, batch.num_rows, 500):  # small parts bound the memory
+                part = batch.slice(first, 500)
+                ends, ids = part["ids"].offsets.to_numpy(), part["ids"].values.to_numpy()
+                texts = [b"".join(map(token, ids[start:end].tolist())) for start, end in zip(ends, ends[1:])]
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "decoded"])
 
     encoded = encoded.select("doc_id", "ids")
     return encoded.mapInArrow(decode, "doc_id bigint, ids array<int>, decoded binary")

@@ -29,7 +29,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     document followed by ``end_id``. A null text is empty; null ids come first."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = bpe_encoder(vocabulary)
+        encoder = bpe_encoder(vocabulary, capacity=1_500_000)
         end = np.array([end_id], np.uint32)
         number = TaskContext.get().partitionId() << 32
         ids, doc_ids, lengths, size = [], [], [], 0
