@@ -49,7 +49,8 @@ class PieceCache:
     def _fill(self, pieces: set[str]) -> list[str]:
         """Encode what is missing; returns the pieces too long to keep."""
         missing = pieces.difference(self.known)
-        self.again |= pieces - missing
+        if len(self.known) > self.capacity // 2:
+            self.again |= pieces - missing
         if len(self.known) + len(missing) > self.capacity:
             self.again = self.again & pieces if len(self.again) > self.capacity // 2 else self.again
             self.known = {p: self.known[p] for p in self.again if p in self.known}
@@ -85,6 +86,17 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class ByteSpelling(dict):
+    """How a byte-level vocabulary writes each character, found when needed."""
+
+    def __init__(self) -> None:
+        self.letters = byte_letters()
+
+    def __missing__(self, character: str) -> str:
+        written = self[character] = character.encode().decode("latin-1").translate(self.letters)
+        return written
+
+
 @lru_cache(maxsize=1)
 def bpe_encoder(path: str, plain: bool = False, capacity: int = 1_000_000) -> PieceCache:
     """Encoder for a byte-level BPE file of the ``tokenizers`` library whose
@@ -96,7 +108,7 @@ def bpe_encoder(path: str, plain: bool = False, capacity: int = 1_000_000) -> Pi
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = plain
-    model, normalizer, letters = tokenizer.model, tokenizer.normalizer, byte_letters()
+    model, normalizer, written = tokenizer.model, tokenizer.normalizer, ByteSpelling().__getitem__
 
     def encode(pieces: list[str]) -> list[Sequence[int]]:
         """A word of letters alone is never split, so it goes straight to the
@@ -106,7 +118,7 @@ def bpe_encoder(path: str, plain: bool = False, capacity: int = 1_000_000) -> Pi
         for piece, text in zip(pieces, texts, strict=True):
             if (text[1:] if text[0] == " " and not normalizer else text).isalpha():
                 # Of ASCII, only the space before a word is written differently.
-                plain = text.replace(" ", letters[32]) if text.isascii() else text.encode().decode("latin-1").translate(letters)
+                plain = text.replace(" ", written(" ")) if text.isascii() else "".join(map(written, text))
                 done[piece] = [t.id for t in model.tokenize(plain)]
         rest = [p for p in pieces if p not in done]
         done.update(zip(rest, (e.ids for e in tokenizer.encode_batch(rest, add_special_tokens=False)), strict=True))
