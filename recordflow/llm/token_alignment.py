@@ -30,7 +30,7 @@ from recordflow.llm.vocabulary import PieceCache, bpe_encoder, byte_letters, voc
 DOCUMENT = "block bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, pairs binary, times binary, names binary, holders binary"
 SPACE_MARK = "▁"
 #: Pieces that a task keeps for each tokenizer, beside the windows.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 400_000
 #: No piece reaches over the start of a run of spaces or of a new line.
 PIECES = re.compile(r" +[^ \n]*|\n+[^ \n]*")
 
@@ -192,7 +192,7 @@ def known_windows(bpe: str, pieces: str) -> Windows:
     return Windows(bpe, pieces)
 
 
-def align_texts(docs: DataFrame, bpe: str, pieces: str, block_bytes: int = 32 << 20, most_windows: int = 400_000) -> DataFrame:
+def align_texts(docs: DataFrame, bpe: str, pieces: str, block_bytes: int = 32 << 20, most_windows: int = 250_000) -> DataFrame:
     """The rows of ``docs(doc_id, text)`` with their groups and linked pairs.
 
     ``pairs`` and ``times`` refer to the pairs that a block's last row, which is
@@ -211,7 +211,7 @@ def align_texts(docs: DataFrame, bpe: str, pieces: str, block_bytes: int = 32 <<
             row = [block, *[None] * 8, np.fromiter(windows.pairs, np.int64, len(windows.pairs)).tobytes(), holders.tobytes()]
             return pa.record_batch([pa.array([x], t) for x, t in zip(row, types, strict=True)], names=names)
 
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=1 << 20):
             texts = [" " + t if t else "" for t in chunk["text"].to_pylist()]
             ids = [encoder.encode(texts) for encoder in encoders]
             data = [t.encode() for t in texts]
