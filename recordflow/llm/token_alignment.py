@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +28,8 @@ from recordflow.llm.vocabulary import PieceCache, bpe_encoder, byte_letters, voc
 
 DOCUMENT = "block bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, pairs binary, times binary, names binary, holders binary"
 SPACE_MARK = "▁"
+#: What may follow an id in the text of groups: another one of its side, the other side, a group, a window.
+MARKS = ",|;\n"
 #: Pieces that a task keeps for each tokenizer, beside the windows.
 KNOWN_PIECES = 400_000
 #: No piece reaches over the start of a run of spaces or of a new line.
@@ -104,7 +105,7 @@ class Windows:
 
     def __init__(self, bpe: str, pieces: str):
         self.vocabularies = Tokens(bpe_bytes(bpe)), Tokens(piece_bytes(pieces))
-        self.sizes = [v.sizes.tolist() for v in self.vocabularies]
+        self.marked = [f"{i}{mark}" for i in range(max(len(v.tokens) for v in self.vocabularies)) for mark in MARKS]
         self.clear()
 
     def clear(self) -> None:
@@ -113,44 +114,43 @@ class Windows:
         self.pairs: dict[int, int] = {}
         self.starts, self.places, self.times = array("q", [0]), array("I"), array("q")
 
-    def number(self, a: bytes, b: bytes) -> int:
-        """The number of the window with these ids, aligned if it is new."""
-        key = b"%d %b%b" % (len(a), a, b)
-        found = self.numbers.get(key)
-        if found is None:
-            found = self.numbers[key] = len(self.groups)
-            self.groups.append(self.align(array("I", a), array("I", b)))
-            self.starts.append(len(self.places))
-        return found
-
-    def align(self, a: array, b: array) -> str:
-        """Cut a window into the groups between shared ends, and note its links."""
-        (a_size, b_size), place, pairs = self.sizes, self.pairs.setdefault, self.pairs
-        texts, places, left, right, a_end, b_end, at = [], [], [], [], 0, 0, 0
-        for x in a:
-            left.append(x)
-            a_end += a_size[x]
-            while b_end < a_end:
-                y = b[at]
-                at += 1
-                right.append(y)
-                b_end += b_size[y]
-            if a_end == b_end:
-                if len(left) * len(right) == 1:
-                    texts.append(f"{x}|{y}")
-                    places.append(place(x << 32 | y, len(pairs)))
-                else:
-                    texts.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                    if len(left) * len(right) <= 64:
-                        places += [place(i << 32 | j, len(pairs)) for i in left for j in right]
-                    else:  # long groups repeat their ids
-                        links = {i << 32 | j: n * m for i, n in Counter(left).items() for j, m in Counter(right).items()}
-                        self.places.extend(place(pair, len(pairs)) for pair in links)
-                        self.times.extend(links.values())
-                left, right = [], []
-        self.places.extend(places)
-        self.times.extend([1] * len(places))
-        return ";".join(texts)
+    def align(self, ids: list[np.ndarray], counts: list[np.ndarray]) -> None:
+        """Cut new windows into the groups between shared ends, and note their
+        links. ``counts`` are the ids of each window, which follow each other."""
+        a_ends, b_ends = (np.cumsum(v.sizes[i]) for v, i in zip(self.vocabularies, ids, strict=True))
+        at = np.searchsorted(b_ends, a_ends)
+        is_shared = b_ends[at] == a_ends
+        a_stops, b_stops = np.flatnonzero(is_shared) + 1, at[is_shared] + 1
+        a_starts, b_starts = np.append(0, a_stops[:-1]), np.append(0, b_stops[:-1])
+        n_a, n_b = a_stops - a_starts, b_stops - b_starts
+        a, b = (i.astype(np.int64) for i in ids)
+        # The A tokens of a group are written before its B tokens, each with the mark that follows it.
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.repeat(b_starts, n_a)] = a * len(MARKS)
+        written[np.arange(len(b)) + np.repeat(a_stops, n_b)] = b * len(MARKS)
+        written[a_stops + b_starts - 1] += MARKS.index("|")
+        written[a_stops + b_stops - 1] += MARKS.index(";")
+        written[np.cumsum(counts[0]) + np.cumsum(counts[1]) - 1] += MARKS.index("\n") - MARKS.index(";")
+        self.groups += "".join(map(self.marked.__getitem__, written.tolist())).split("\n")[:-1]
+
+        window = np.searchsorted(np.cumsum(counts[0]), a_stops)
+        links = n_a * n_b
+        group = np.repeat(np.arange(len(links)), np.where(links <= 64, links, 0))
+        nth = np.arange(len(group)) - np.searchsorted(group, group)
+        pairs = [a[a_starts[group] + nth // n_b[group]] << 32 | b[b_starts[group] + nth % n_b[group]]]
+        of, times = [window[group]], [np.ones(len(group), np.int64)]
+        for g in np.flatnonzero(links > 64):  # long groups repeat their ids
+            (x, n), (y, m) = (np.unique(i[s:e], return_counts=True) for i, s, e in ((a, a_starts[g], a_stops[g]), (b, b_starts[g], b_stops[g])))
+            pairs.append((x[:, None] << 32 | y).ravel())
+            times.append(np.outer(n, m).ravel())
+            of.append(np.full(len(x) * len(y), window[g]))
+        distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
+        places = np.array([self.pairs.setdefault(p, len(self.pairs)) for p in distinct.tolist()], np.uint32)[place]
+        of = np.concatenate(of)
+        order = np.argsort(of, kind="stable")
+        self.starts.frombytes((len(self.places) + np.cumsum(np.bincount(of, minlength=len(counts[0])))).tobytes())
+        self.places.frombytes(places[order].tobytes())
+        self.times.frombytes(np.concatenate(times)[order].tobytes())
 
     def number_all(self, ids: list[np.ndarray], cuts: list[np.ndarray]) -> np.ndarray:
         """Numbers of the windows between ``cuts``, which are given for each
@@ -169,7 +169,15 @@ class Windows:
         wanted, of = np.unique(like, return_inverse=True)
         a, b = (i.tobytes() for i in ids)
         bounds = [(x[wanted] * 4).tolist() for x in (starts[0], stops[0], starts[1], stops[1])]
-        return np.array([self.number(a[i:j], b[k:m]) for i, j, k, m in zip(*bounds, strict=True)], np.int64)[of]
+        keys = [b"%d %b%b" % (j - i, a[i:j], b[k:m]) for i, j, k, m in zip(*bounds, strict=True)]
+        new = {key: n for n, key in enumerate(keys) if key not in self.numbers}
+        if new:
+            which = wanted[list(new.values())]
+            counts = [(e - s)[which] for s, e in zip(starts, stops, strict=True)]
+            tokens = [i[np.arange(n.sum()) + np.repeat(s[which] - np.cumsum(n) + n, n)] for i, s, n in zip(ids, starts, counts, strict=True)]
+            self.numbers.update(zip(new, range(len(self.groups), len(self.groups) + len(new)), strict=True))
+            self.align(tokens, counts)
+        return np.array(list(map(self.numbers.__getitem__, keys)), np.int64)[of]
 
     def per_document(self, windows: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document, pair and times linked for the windows of some documents,
