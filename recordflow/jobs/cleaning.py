@@ -65,10 +65,11 @@ FROM user_records
 """
 
 
-def clean_user_records(spark: SparkSession, root: str) -> DataFrame:
+def clean_user_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The processed-layer job: one row per non-null id, name upper-cased,
-    eight columns, written as Parquet over the previous output and read back."""
-    out = work_folder(spark, "processed")
+    eight columns, written as Parquet over the previous output and read back.
+    ``out`` is the layer's folder; without it, each call gets a new one."""
+    out = out or work_folder(spark, "processed")
     write_parquet(clean_customers(read_named(spark, root, "user_records")), out)
     return read_parquet(spark, out)
 
@@ -78,11 +79,12 @@ def current_users(raw: DataFrame) -> DataFrame:
     return uppercase(latest_by_id(raw), ["name"])
 
 
-def build_current_users(spark: SparkSession, root: str) -> DataFrame:
+def build_current_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The current snapshot: latest version per id, name upper-cased, with
-    the run and fetch time of the winning row; written as Parquet."""
+    the run and fetch time of the winning row; written as Parquet over the
+    snapshot in ``out``, or to a new folder without it."""
     cols = USER_COLUMNS + ["run_id", "fetched_at"]
-    out = work_folder(spark, "current")
+    out = out or work_folder(spark, "current")
     write_parquet(current_users(raw_records(spark, root)).select(*cols), out)
     return read_parquet(spark, out)
 

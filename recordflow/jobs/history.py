@@ -141,7 +141,8 @@ FROM runs r LEFT JOIN s USING (run_id) LEFT JOIN d USING (run_id) WHERE r.landed
 def missing_since_publish(spark: SparkSession, root: str) -> DataFrame:
     """Published customers that no landed run delivered."""
     pub = read_named(spark, root, "published_users").select("id", "name", "email")
-    seen = drop_null_keys(raw_records(spark, root).select("id"), ["id"])
+    # Distinct before the join, so an id with very many rows sends one per task.
+    seen = drop_null_keys(raw_records(spark, root).select("id"), ["id"]).distinct()
     return pub.join(seen, "id", "left_anti")
 
 

@@ -191,11 +191,21 @@ def score_pairs(model, features: DataFrame) -> DataFrame:
     return scored.select("pair_id", vector_to_array("probability")[1].alias("score"))
 
 
-def learn_duplicate_matcher(spark: SparkSession, root: str) -> DataFrame:
-    """Train on reviews before the cut-off, keep the model, and score every
-    later review's pair; the labels of scored rows are never read."""
+def load_matcher(path: str):
+    """The matcher that ``learn_duplicate_matcher`` kept in ``path``, for
+    ``score_pairs`` on the features of new pairs."""
+    from pyspark.ml import PipelineModel
+
+    return PipelineModel.load(path)
+
+
+def learn_duplicate_matcher(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Train on reviews before the cut-off, keep the model in ``model_path`` (or
+    a new folder of the shared work area) in place of an earlier one, and score
+    every later review's pair; the labels of scored rows are never read."""
     from recordflow.operators.pair_features import pair_features
     from recordflow.session import cut_lineage, work_folder
+    from recordflow.sources.files import replace_folder
 
     labels = read_named(spark, root, "match_labels")
     cutoff = F.lit(TRAIN_BEFORE).cast("timestamp")
@@ -203,7 +213,8 @@ def learn_duplicate_matcher(spark: SparkSession, root: str) -> DataFrame:
     held = labels.filter(F.col("labeled_at") >= cutoff).select("pair_id", "left_id", "right_id")
     # Used for the training and the scored pairs: computed once.
     profiles = cut_lineage(matcher_profiles(spark, root))
-    train_f = pair_features(train.drop("same"), profiles).join(train.select("pair_id", "same"), "pair_id")
+    # Training reads the features more than once.
+    train_f = cut_lineage(pair_features(train.drop("same"), profiles).join(train.select("pair_id", "same"), "pair_id"))
     model = train_matcher(train_f)
-    model.write().overwrite().save(work_folder(spark, "matcher_model"))
+    replace_folder(spark, model_path or work_folder(spark, "matcher_model"), model.save)
     return score_pairs(model, pair_features(held, profiles))

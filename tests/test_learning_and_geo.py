@@ -25,6 +25,16 @@ def test_matcher_auc_on_held_out_reviews(spark, root):
     assert _auc([(r.score, r.same) for r in rows]) >= 0.85
 
 
+def test_a_kept_matcher_scores_like_the_one_that_was_trained(spark, small_root, tmp_path):
+    path = str(tmp_path / "matcher")
+    for _ in range(2):  # the second model takes the place of the first
+        scores = {r.pair_id: r.score for r in matching.learn_duplicate_matcher(spark, small_root, path).collect()}
+    pairs = read_named(spark, small_root, "match_labels").select("pair_id", "left_id", "right_id")
+    features = pair_features(pairs, matching.matcher_profiles(spark, small_root))
+    again = {r.pair_id: r.score for r in matching.score_pairs(matching.load_matcher(path), features).collect()}
+    assert scores and all(math.isclose(again[pair], score, abs_tol=1e-9) for pair, score in scores.items())
+
+
 def test_pair_features_symmetric(spark, root):
     labels = read_named(spark, root, "match_labels").limit(200).select("pair_id", "left_id", "right_id")
     swapped = labels.select("pair_id", F.col("right_id").alias("left_id"), F.col("left_id").alias("right_id"))

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.jobs import fetching, storage
+from recordflow.jobs import cleaning, fetching, storage
 from recordflow.operators.responses import check_status, classify_bodies, element_rows, typed_users
 from recordflow.schemas import RAW_COLUMNS
 from recordflow.sources import files
@@ -99,6 +99,18 @@ def test_truncated_array_file_fails_read(spark):
         read_json(spark, folder, multiline=True, failfast=True).collect()
 
 
+@pytest.mark.parametrize("job", [cleaning.clean_user_records, cleaning.build_current_users])
+def test_a_layer_is_replaced_in_its_own_folder(spark, small_root, tmp_path, job):
+    root, out = tmp_path / "tables", str(tmp_path / "layer")
+    expected = job(spark, small_root, out).count()
+    rows = spark.read.parquet(f"{small_root}/user_records.parquet")
+    few = {r.id for r in rows.filter("id is not null").select("id").distinct().orderBy("id").limit(3).collect()}
+    rows.filter(F.col("id").isin(few)).write.parquet(str(root / "user_records.parquet"))
+    assert expected > 3
+    assert {r.id for r in job(spark, str(root), out).collect()} == few
+    assert spark.read.parquet(out).count() == 3
+
+
 def test_glob_read_ignores_stray_files(spark, small_root):
     df = read_parquet(spark, os.path.join(small_root, "runs.parquet"))
     folder = scratch()
