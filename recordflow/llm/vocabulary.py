@@ -109,17 +109,28 @@ def bpe_encoder(path: str, plain: bool = False, capacity: int = 1_000_000) -> Pi
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = plain
     model, normalizer, written = tokenizer.model, tokenizer.normalizer, ByteSpelling().__getitem__
+    sizes = np.fromiter((len(tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())), np.int64)
+
+    def encode_joined(pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that start with a space, which keep them in one text.
+        A token has a letter per byte, so its length tells where a piece ends."""
+        ids = np.array(tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum([len(p.encode()) for p in pieces], dtype=np.int64)
+        stops = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends) + 4).tolist()
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *stops], stops)]
 
     def encode(pieces: list[str]) -> list[Sequence[int]]:
-        """A word of letters alone is never split, so it goes straight to the
-        merges; the rest takes the tokenizer's whole way."""
+        """With a normalizer, words of letters alone are never split and go
+        straight to the merges. What neither way takes is encoded by itself."""
         done: dict[str, Sequence[int]] = {}
-        texts = normalizer.normalize_str(" ".join(pieces)).split(" ") if normalizer else pieces
-        for piece, text in zip(pieces, texts, strict=True):
-            if (text[1:] if text[0] == " " and not normalizer else text).isalpha():
-                # Of ASCII, only the space before a word is written differently.
-                plain = text.replace(" ", written(" ")) if text.isascii() else "".join(map(written, text))
-                done[piece] = [t.id for t in model.tokenize(plain)]
+        if normalizer:
+            for piece, text in zip(pieces, normalizer.normalize_str(" ".join(pieces)).split(" "), strict=True):
+                if text.isalpha():
+                    done[piece] = [t.id for t in model.tokenize(text if text.isascii() else "".join(map(written, text)))]
+        else:
+            after_space = [p for p in pieces if p[0] == " " and not p[-1].isspace()]
+            done.update(zip(after_space, encode_joined(after_space), strict=True))
         rest = [p for p in pieces if p not in done]
         done.update(zip(rest, (e.ids for e in tokenizer.encode_batch(rest, add_special_tokens=False)), strict=True))
         return [done[p] for p in pieces]
