@@ -91,12 +91,13 @@ def test_json_layouts_round_trip(spark, small_root):
     assert inferred.columns == sorted(inferred.columns)
 
 
-def test_many_small_array_files_are_written_alone(spark):
+def test_many_small_array_files_are_read_in_few_tasks(spark):
     folder = os.path.join(scratch(), "arrays")
     rows = spark.range(1400).select(F.when(F.col("id") >= 2, F.expr("id div 2")).alias("page"), "id", F.lit("é\n").alias("v"))
     write_json_arrays(rows, folder, "page")
     assert len(os.listdir(folder)) == 700  # no check sums or marks beside them
     back = read_json(spark, folder, multiline=True)
+    assert back.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
     assert spark_rows(back.select("page", "id", "v")) == spark_rows(rows)
 
 
