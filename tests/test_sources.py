@@ -14,6 +14,7 @@ from recordflow.plans.backfill import replay_loads
 from recordflow.sources.catalog import load_table, read_table
 from recordflow.sources.files import read_json, read_parquet, write_json_arrays, write_json_lines
 from recordflow.sources.layout import compact_into, partition_bytes
+from recordflow.sources.small_files import write_parquet_groups
 from tests.oracle import spark_rows
 
 
@@ -101,6 +102,19 @@ def test_many_small_array_files_are_read_in_few_tasks(spark):
     assert spark_rows(back.select("page", "id", "v")) == spark_rows(rows)
 
 
+def test_each_key_gets_one_parquet_file(spark):
+    folder = scratch()
+    rows = spark.range(3000).select(F.expr("id % 3").alias("run_id"), F.expr("id % 300 div 3").alias("page"), "id", F.struct(F.timestamp_seconds("id").alias("t")).alias("s"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        write_parquet_groups(rows, folder, "run_id", "page")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [len(os.listdir(f"{folder}/run_id={run}")) for run in range(3)] == [100] * 3
+    back = spark.read.parquet(folder).select(F.col("run_id").cast("bigint"), "page", "id", "s")
+    assert spark_rows(back) == spark_rows(rows)
+
+
 def test_truncated_array_file_fails_read(spark):
     folder = scratch()
     with open(os.path.join(folder, "a.json"), "w") as fh:
