@@ -2,11 +2,13 @@
 
 import json
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Observation
 
-from recordflow.functions.json_text import read_elements, strict_scanner
+from recordflow.functions.json_text import element_array, read_elements, strict_scanner
 from recordflow.jobs import fetching
 from recordflow.operators.responses import broken_off, classify_bodies, element_rows, listed_elements
 from recordflow.sources.files import read_parquet
@@ -38,6 +40,20 @@ def test_elements_keep_their_text(text, expected):
     assert read_elements(text, strict_scanner()) == expected
 
 
+def test_a_large_batch_is_read_in_small_parts():
+    body = json.dumps([{"id": i, "name": "n" * 100} for i in range(20)])
+    texts = pa.array([body, None] * 3000)
+    tracemalloc.start()
+    try:
+        found = element_array(texts)
+        assert tracemalloc.get_traced_memory()[1] < 2_000_000  # the texts have 7 MB
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 6000 and found[5999].as_py() == {"shape": None, "elements": None}
+    assert found[5998].as_py()["elements"] == [json.dumps(o, separators=(",", ":")) for o in json.loads(body)]
+    assert len(element_array(texts.slice(0, 0))) == 0
+
+
 def test_a_body_that_breaks_off_gives_its_first_objects(spark):
     objects = [{"id": i, "name": f"n, {i}]", "tags": [1, {"x": None}]} for i in range(4)]
     body = json.dumps(objects, indent=1)
