@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.web import url_host
-from recordflow.sources.calls import add_results, in_order
+from recordflow.sources.calls import add_results, in_order, row_values
 
 # Functions of this module travel to the workers with the job, so they need no copy of it there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -99,8 +99,7 @@ def fetch(
                 time.sleep(wait * 2 ** (request - 1))
 
         for batch in batches:
-            urls, hosts = batch[url_col].to_pylist(), batch["_host"].to_pylist()
-            requests = ((url, limits[h]) for url, h in zip(urls, hosts))
+            requests = ((url, limits[h]) for url, h in row_values(batch, url_col, "_host"))
             yield from add_results(batch.drop_columns(["_host"]), in_order(ask, requests, in_flight), fields)
 
     named = df.withColumn("_host", F.coalesce(url_host(url_col) if host is None else host, F.lit("")))

@@ -1,13 +1,16 @@
 """HTTP fetch with a stand-in transport (the urls are made up for the test)."""
 
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators.responses import check_status
 from recordflow.plans.models import dry_run_model
 from recordflow.plans.run import STAGES, run_from_urls, stage_rows
+from recordflow.sources.calls import row_values
 from recordflow.sources.catalog import read_table
 from recordflow.sources.http import fetch
 
@@ -139,3 +142,14 @@ def test_a_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
     assert [f.name.split("-")[0] for f in sorted(asked.iterdir())] == ["model", "page"]
     rows = {r.stage: r.n_rows for r in stage_rows(spark, 1, str(tmp_path / "run"), table).collect()}
     assert rows == {"fetch": 1, "land": 2, "clean": 2, "load": 2, "summarise": 1}
+
+
+def test_requests_are_made_one_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"url": ["u" * 1000, None] * 5000, "n": list(range(10_000))})
+    tracemalloc.start()
+    try:
+        assert sum(len(url or "") for url, _ in row_values(batch, "url", "n")) == 5_000_000
+        assert tracemalloc.get_traced_memory()[1] < 100_000
+    finally:
+        tracemalloc.stop()
+    assert list(row_values(batch.slice(0, 2), "url", "n")) == [("u" * 1000, 0), (None, 1)]
