@@ -12,15 +12,18 @@ import re
 from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 
 #: All characters that Unicode counts as white space.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space belongs to the stretch that follows it.
 STRETCH = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 WORDS = re.compile(f"[^{SPACES}]+")
+#: White space of more than one byte in UTF-8.
+LONG_SPACES = [c.encode() for c in map(chr, range(128, 0x3001)) if re.match(f"[{SPACES}]", c)]
 
 
 def vocabulary_path(name: str) -> str:
@@ -32,6 +35,30 @@ def vocabulary_path(name: str) -> str:
 MARKS = ".,"
 
 
+def cut_stretches(texts: list[str], marks: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """What ``STRETCH`` finds in the texts, one after another, and how many
+    pieces lie before each text and before the end. With ``marks``, one that
+    ends a stretch after a letter of ASCII is a piece of its own."""
+    joined = pa.array(texts, pa.large_string())
+    _, offsets, buffer = joined.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    data = buffer.to_pybytes()[: offsets[-1]] if buffer else b""
+    letters = np.frombuffer(data, np.uint8)
+    space = (letters == ord(" ")) | (letters - np.uint8(9) < 5)
+    if found := [s for s in LONG_SPACES if s in data]:
+        for place in re.finditer(b"|".join(found), data):
+            space[place.start() : place.end()] = True
+    first = np.append(space, True)
+    first[1:-1] &= ~space[:-1]
+    first[offsets] = True
+    if marks:
+        mark = (letters == ord(".")) | (letters == ord(","))
+        first[1:-1] |= mark[1:] & ((letters[:-1] | 32) - np.uint8(97) < 26) & first[2:]
+    starts = np.flatnonzero(first)
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return pieces.dictionary_encode(), np.searchsorted(starts, offsets)
+
+
 class PieceCache:
     """Encodes texts by way of their distinct pieces.
 
@@ -59,20 +86,32 @@ class PieceCache:
         whole = list((missing - ended).union({p[:-1] for p in ended}, MARKS if ended else ()).difference(self.known))
         for start in range(0, len(whole), 16384):
             part = whole[start : start + 16384]
-            self.known.update(zip(part, [array("I", ids).tobytes() for ids in self.encode_pieces(part)], strict=True))
+            self.known.update(zip(part, [ids if isinstance(ids, bytes) else array("I", ids).tobytes() for ids in self.encode_pieces(part)], strict=True))
         for piece in ended:
             self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
         return [p for p in {*whole, *ended} if len(p) > self.longest]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers."""
-        return self.encode_pieces_of([self.pattern.findall(t) for t in texts])
+        if self.pattern is not STRETCH:
+            return self.encode_pieces_of([self.pattern.findall(t) for t in texts])
+        stretches, bounds = cut_stretches(texts, self.marks)
+        which, distinct = stretches.indices.to_numpy(), stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self._look_up(set(distinct), [distinct])[0]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        begins, counts = np.cumsum(sizes) - sizes, sizes[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = np.frombuffer(b"".join(known), "<u4")[np.arange(ends[-1]) + np.repeat(begins[which] - ends[:-1], counts)]
+        return [ids[start:stop] for start, stop in pairwise(ends[bounds].tolist())]
 
     def encode_pieces_of(self, found: list[list[str]]) -> list[np.ndarray]:
         """Ids of texts that are already cut into pieces."""
-        long = self._fill(set(chain.from_iterable(found)))
-        look = self.known.__getitem__
-        ids = [np.frombuffer(b"".join(map(look, pieces)), "<u4") for pieces in found]
+        known = self._look_up(set(chain.from_iterable(found)), found)
+        return [np.frombuffer(b"".join(ids), "<u4") for ids in known]
+
+    def _look_up(self, pieces: set[str], found: list[list[str]]) -> list[list[bytes]]:
+        long = self._fill(pieces)
+        ids = [list(map(self.known.__getitem__, f)) for f in found]
         for piece in long:
             del self.known[piece]
         return ids

@@ -33,7 +33,8 @@ class WaveletMatrix:
         for bit in reversed(range(bits)):
             ones = (current >> current.dtype.type(bit)) & current.dtype.type(1) == 1
             planes.append(np.packbits(ones).tobytes())
-            current = np.concatenate([current[~ones], current[ones]])
+            # Much faster than a mask as the index, where bits look random.
+            current = np.concatenate([np.compress(~ones, current), np.compress(ones, current)])
         return cls(len(ids), planes)
 
     def _ones(self, level: int) -> np.ndarray:
@@ -96,11 +97,11 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane up."""
-        current = np.zeros(self.length, np.uint32)
+        current = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
             ones = self._ones(level)
             above = np.empty_like(current)
-            above[~ones] = current[: self.zeros[level]]
-            above[ones] = current[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~ones)] = current[: self.zeros[level]]
+            above[np.flatnonzero(ones)] = current[self.zeros[level] :] | current.dtype.type(1 << (len(self.planes) - 1 - level))
             current = above
-        return current
+        return current.astype(np.uint32, copy=False)

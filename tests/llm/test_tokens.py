@@ -1,5 +1,7 @@
+import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -7,7 +9,7 @@ from tokenizers import Tokenizer
 
 from recordflow.llm.packing import PIECES, best_fit, pack, pack_documents
 from recordflow.llm.token_files import read_token_files, write_token_files
-from recordflow.llm.vocabulary import bpe_encoder, vocabulary_path
+from recordflow.llm.vocabulary import STRETCH, PieceCache, bpe_encoder, cut_stretches, vocabulary_path
 from recordflow.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import documents, texts
 
@@ -26,6 +28,33 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     assert [ids.tolist() for ids in bpe_encoder(vocabulary_path(name)).encode(given)] == [whole(t) for t in given]
 
 
+def test_texts_are_cut_in_bulk_as_the_pattern_cuts_them():
+    pick = random.Random(4)
+    odd = ["".join(pick.choices("ab.,é \n\t\x1c\x85\xa0\u2003\u2019\u3000", k=pick.randrange(12))) for _ in range(2000)]
+    given = [*ODD, *odd, *(t or "" for t in texts().values())]
+    stretches, bounds = cut_stretches(given, marks=False)
+    found = stretches.dictionary_decode().to_pylist()
+    assert [found[a:b] for a, b in pairwise(bounds.tolist())] == [STRETCH.findall(t) for t in given]
+    whole = encoder("byte_bpe_50k.json")
+    assert [ids.tolist() for ids in bpe_encoder(vocabulary_path("byte_bpe_50k.json")).encode(odd)] == [whole(t) for t in odd]
+    assert [ids.tolist() for ids in bpe_encoder(vocabulary_path("byte_bpe_50k.json")).encode([""])] == [[]]
+    assert bpe_encoder(vocabulary_path("byte_bpe_50k.json")).encode([]) == []
+
+
+def test_a_repeated_word_is_looked_up_once():
+    asked = []
+
+    class Known(dict):
+        def __getitem__(self, piece):
+            asked.append(piece)
+            return super().__getitem__(piece)
+
+    cache = PieceCache(lambda pieces: [[len(p)] for p in pieces], STRETCH)
+    cache.known = Known()
+    assert [ids.tolist() for ids in cache.encode(["a bc" + " bc" * 1000, " bc"])] == [[1] + [3] * 1001, [3]]
+    assert sorted(asked) == [" bc", "a"]
+
+
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 513, 3000])
 def test_wavelet_matrix_answers_like_a_list(size):
     ids = np.random.default_rng(size).integers(0, 700, size)
