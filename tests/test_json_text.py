@@ -7,8 +7,9 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
-from recordflow.functions.json_text import element_array, read_elements, strict_scanner
+from recordflow.functions.json_text import element_array, element_parts, json_elements, read_elements, strict_scanner
 from recordflow.jobs import fetching
 from recordflow.operators.responses import broken_off, classify_bodies, element_rows, listed_elements
 from recordflow.sources.files import read_parquet
@@ -54,6 +55,17 @@ def test_a_large_batch_is_read_in_small_parts():
     assert len(element_array(texts.slice(0, 0))) == 0
 
 
+def test_the_elements_of_a_batch_are_not_held_together(spark):
+    texts, start = pa.array([json.dumps([{"id": i, "name": "n" * 1000}]) for i in range(5000)]), pa.total_allocated_bytes()
+    rows = most = 0
+    for part in element_parts(texts):
+        rows, most = rows + len(part), max(most, pa.total_allocated_bytes() - start)
+    assert rows == 5000 and most < texts.nbytes / 5
+    body = F.when(F.col("id") % 3 > 0, F.format_string('[{"id": %d}]', "id"))
+    read = spark.range(0, 25_000, 1, 2).select("id", json_elements(body)["elements"].alias("found")).collect()
+    assert [r.found for r in read] == [[f'{{"id":{i}}}'] if i % 3 else None for i in range(25_000)]
+
+
 def test_a_body_that_breaks_off_gives_its_first_objects(spark):
     objects = [{"id": i, "name": f"n, {i}]", "tags": [1, {"x": None}]} for i in range(4)]
     body = json.dumps(objects, indent=1)
